@@ -115,20 +115,25 @@ def prepare_batch(
     batch: DataFrame,
     order_by: Sequence[str] | None = None,
 ) -> tuple[DataFrame, list[str]]:
-    """Rename batch columns to target names, store '' as NULL, keep one row per key."""
+    """Rename batch columns to target names, keep one row per key, store '' as NULL.
+
+    The winner per key is chosen on the raw values: the greatest by ``order_by`` and then by
+    the supplied values in the batch's column order.
+    """
     mapping = _match_columns(target_columns, batch.columns)
     renamed = batch.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
     key = list(key)
     absent = [k for k in key if k not in renamed.columns]
     if absent:
         raise ValueError(f"batch lacks key columns {absent}")
-    supplied = [c for c in target_columns if c in renamed.columns and c not in key]
-    stored = renamed.select(
+    in_batch_order = [mapping[c] for c in batch.columns if mapping[c] not in key]
+    order = [mapping[o] if isinstance(o, str) else o for o in (order_by or [])]
+    winners = greatest_per_key(renamed, key, in_batch_order, order_by=order)
+    supplied = [c for c in target_columns if c in in_batch_order]
+    stored = winners.select(
         *[F.col(k) for k in key], *[empty_to_null(c).alias(c) for c in supplied]
     )
-    order = [mapping[o] if isinstance(o, str) else o for o in (order_by or [])]
-    winners = greatest_per_key(stored, key, supplied, order_by=order)
-    return winners, supplied
+    return stored, supplied
 
 
 def upsert_rows(
@@ -189,3 +194,17 @@ def drop_table(spark: SparkSession, name: str) -> bool:
     if root:
         remove_own_folder(spark, root)
     return True
+
+
+def replace_contents(spark: SparkSession, name: str, rows: DataFrame) -> str:
+    """Make ``rows`` the whole contents of a keyed table (an initial load or a rebuild).
+
+    A NULL key fails the write with the table unchanged.
+    """
+    key = key_columns(spark, name)
+    cols = spark.table(name).columns
+    null_key = F.greatest(*[F.col(k).isNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNull()
+    checked = rows.select(*cols).withColumn(
+        key[0], F.when(null_key, F.raise_error(F.lit("NULL key"))).otherwise(F.col(key[0]))
+    )
+    return catalog.write_new_version(spark, name, checked)
