@@ -66,6 +66,17 @@ def files_per_region_bound(files_per_region: int) -> int:
     return min(max(1, int(files_per_region)), MAX_FILES_PER_REGION)
 
 
+def auto_files_per_region(spark: SparkSession, regions: int) -> int:
+    """Buckets per region so that staging uses the session's shuffle parallelism.
+
+    One file per region would make one task write a whole region; spreading each region over
+    ``ceil(shuffle partitions / regions)`` buckets (at most 128) keeps every core busy while
+    each file still holds a single region bucket.
+    """
+    target = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return files_per_region_bound(-(-target // max(1, regions)))
+
+
 def bucket_of(rowkey, files_per_region: int) -> Column:
     """File bucket of a row key within its region: (hash AND 0x7fffffff) mod f.
 
@@ -125,6 +136,41 @@ def stage_cells(
     return path
 
 
+def stage_rows(
+    rows: DataFrame,
+    path: str,
+    start_keys: Sequence[bytes],
+    files_per_region: int,
+    columns: Sequence[str],
+    family: str,
+) -> str:
+    """Stage wide rows as cell files, sorting rows instead of cells.
+
+    ``rows`` hold one row per ``rowkey`` (loads keep one row per key first), optionally with
+    ``region`` and ``bucket``. Rows go to partition ``region * f + bucket`` and are sorted by
+    row key; each row then becomes its cells with qualifiers in name order, so every file
+    comes out sorted by (rowkey, family, qualifier) while only a 1/len(columns) share of the
+    data was sorted. The files are the same as ``stage_cells`` writes for those cells.
+    """
+    from keycell.operators.cells import rows_to_cells
+
+    f = files_per_region_bound(files_per_region)
+    if "region" not in rows.columns:
+        rows = rows.withColumn("region", region_of("rowkey", start_keys))
+    if "bucket" not in rows.columns:
+        rows = rows.withColumn("bucket", bucket_of("rowkey", f))
+    slots = len(start_keys) * f
+    ordered = (
+        rows.repartitionById(slots, (F.col("region") * f + F.col("bucket")).cast("int"))
+        .sortWithinPartitions("rowkey")
+    )
+    cells = rows_to_cells(ordered, "rowkey", sorted(columns), family, carry=["region", "bucket"])
+    cells.select("rowkey", "family", "qualifier", "value", "region", "bucket").write.mode(
+        "errorifexists"
+    ).parquet(path)
+    return path
+
+
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """Staged cells with their region and bucket, as written."""
     return spark.read.parquet(path)

@@ -18,6 +18,7 @@ from keycell.functions.values import blank_to_empty
 from keycell.operators.cells import rows_to_cells
 from keycell.operators.dedupe import greatest_per_key
 from keycell.operators.layout import (
+    stage_rows,
     bucket_of,
     bucket_of_uint32_key,
     files_per_region_bound,
@@ -71,20 +72,60 @@ def hashed_cells(
     start_keys_list: list[bytes],
     files_per_region: int = 1,
     family: str = HASHED_FAMILY,
+    observation=None,
 ) -> DataFrame:
     """Cells of a hashed-key load, with region and bucket.
 
     One row per key is kept, blank values are emptied, and each row gives 33 cells. The row
-    key, region and bucket are computed once per row, before the row becomes cells.
+    key, region and bucket are computed once per row, before the row becomes cells. An
+    ``observation`` counts the kept keys while the cells are written.
     """
     f = files_per_region_bound(files_per_region)
     rows = hashed_rows(profiles)
-    keyed = rows.select(
+    if observation is not None:
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("keys"))
+    keyed = hashed_key_rows(rows, start_keys_list, f)
+    return rows_to_cells(keyed, "rowkey", GUEST_COLUMNS, family, carry=["region", "bucket"])
+
+
+def hashed_key_rows(rows: DataFrame, start_keys_list: list[bytes], files_per_region: int) -> DataFrame:
+    """Kept hashed rows with rowkey, region and bucket, blank values emptied."""
+    f = files_per_region_bound(files_per_region)
+    return rows.select(
         uint32_bytes("key_hash").alias("rowkey"),
         bucket_of_uint32_key("key_hash", f).alias("bucket"),
         *[blank_to_empty(c).alias(c) for c in GUEST_COLUMNS],
     ).withColumn("region", region_of("rowkey", start_keys_list))
-    return rows_to_cells(keyed, "rowkey", GUEST_COLUMNS, family, carry=["region", "bucket"])
+
+
+def stage_hashed(
+    profiles: DataFrame,
+    path: str,
+    start_keys_list: list[bytes],
+    files_per_region: int,
+    family: str = HASHED_FAMILY,
+    observation=None,
+) -> str:
+    """Stage the cells of a hashed-key load (one row per key, blanks emptied)."""
+    rows = hashed_rows(profiles)
+    if observation is not None:
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("keys"))
+    keyed = hashed_key_rows(rows, start_keys_list, files_per_region)
+    return stage_rows(keyed, path, start_keys_list, files_per_region, GUEST_COLUMNS, family)
+
+
+def stage_natural(
+    rows: DataFrame,
+    path: str,
+    start_keys_list: list[bytes],
+    files_per_region: int,
+    family: str = DEFAULT_FAMILY,
+    columns: list[str] | None = None,
+) -> str:
+    """Stage the cells of rows keyed by the UTF-8 bytes of ID (one row per ID)."""
+    cols = columns or [c for c in GUEST_COLUMNS if c in rows.columns]
+    keyed = rows.select(natural_rowkey(GUEST_KEY).alias("rowkey"), *cols)
+    return stage_rows(keyed, path, start_keys_list, files_per_region, cols, family)
 
 
 def natural_rows(profiles: DataFrame) -> DataFrame:

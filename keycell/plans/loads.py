@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from keycell.columns import GUEST_COLUMNS, GUEST_KEY, DEFAULT_FAMILY
 from keycell.operators.changes import apply_changes, rejected_changes
 from keycell.operators.dedupe import greatest_per_key
-from keycell.operators.layout import stage_cells
+from keycell.operators.layout import auto_files_per_region
 from keycell.operators.sequences import assign_sequence, number_rows, sequence_value
-from keycell.plans.guests import HASHED_FAMILY, hashed_cells, natural_cells
+from keycell.plans.guests import HASHED_FAMILY, stage_hashed, stage_natural
 from keycell.sources.delimited import parse_lines, read_lines
 from keycell.tables import catalog
 from keycell.tables import cells as cell_tables
@@ -117,7 +117,7 @@ def load_cells_natural(
     table: str,
     start_keys: list[bytes],
     save: bool = True,
-    files_per_region: int = 1,
+    files_per_region: int | None = None,
     family: str = DEFAULT_FAMILY,
     root: str | None = None,
 ) -> LoadReport:
@@ -129,6 +129,8 @@ def load_cells_natural(
     folder per run, sorted per region bucket, and loaded only when ``save`` is set.
     """
     cell_tables.create_cell_table(spark, table, [family], start_keys, root)
+    if files_per_region is None:
+        files_per_region = auto_files_per_region(spark, len(start_keys))
     bad = F.col(GUEST_KEY).isNull() | (F.col(GUEST_KEY) == F.lit(""))
     qpath = quarantine(
         source.filter(bad).withColumn("reason", F.lit("empty_key")), run_folder(spark, "quarantine")
@@ -138,8 +140,9 @@ def load_cells_natural(
     rows = greatest_per_key(valid, [GUEST_KEY], others, count_as="__rows")
     obs = Observation("natural_load")
     rows = rows.observe(obs, F.count(F.lit(1)).alias("keys"), F.sum("__rows").alias("rows"))
-    cells = natural_cells(rows.select(*GUEST_COLUMNS), start_keys, files_per_region, family)
-    staged = stage_cells(cells, run_folder(spark, "staged"), start_keys, files_per_region)
+    staged = stage_natural(
+        rows.select(*GUEST_COLUMNS), run_folder(spark, "staged"), start_keys, files_per_region, family
+    )
     counts = _observed(obs)
     if counts:
         counts["dropped_repeated_keys"] = counts["rows"] - counts["keys"]
@@ -153,7 +156,7 @@ def load_cells_hashed(
     table: str,
     start_keys: list[bytes],
     save: bool = True,
-    files_per_region: int = 1,
+    files_per_region: int | None = None,
     family: str = HASHED_FAMILY,
     root: str | None = None,
 ) -> LoadReport:
@@ -164,14 +167,16 @@ def load_cells_hashed(
     refused before anything is loaded.
     """
     cell_tables.create_cell_table(spark, table, [family], start_keys, root)
-    obs = Observation("hashed_load")
-    counted = source.observe(obs, F.count(F.lit(1)).alias("rows"))
-    cells = hashed_cells(counted, start_keys, files_per_region, family)
-    staged = stage_cells(cells, run_folder(spark, "staged"), start_keys, files_per_region)
-    counts = _observed(obs)
-    written = spark.read.parquet(staged).agg(F.count_distinct("rowkey").alias("k")).first()["k"]
-    if counts:
-        counts["keys"] = int(written)
+    if files_per_region is None:
+        files_per_region = auto_files_per_region(spark, len(start_keys))
+    read = Observation("hashed_rows")
+    kept = Observation("hashed_keys")
+    counted = source.observe(read, F.count(F.lit(1)).alias("rows"))
+    staged = stage_hashed(
+        counted, run_folder(spark, "staged"), start_keys, files_per_region, family, observation=kept
+    )
+    counts = {**_observed(read), **_observed(kept)}
+    if "rows" in counts and "keys" in counts:
         counts["dropped_colliding_keys"] = counts["rows"] - counts["keys"]
     loaded = cell_tables.bulk_load(spark, table, staged, save)
     return LoadReport(table, loaded, counts, staged)

@@ -25,8 +25,9 @@ from keycell.plans.guests import (
     distinct_hashed_keys,
     guest_master,
     guest_profiles,
-    hashed_cells,
     natural_cells,
+    stage_hashed,
+    stage_natural,
     read_table,
     start_keys,
 )
@@ -307,11 +308,14 @@ def bucket_region(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("partition", (F.col("region") * f + F.col("bucket")).cast("int"))
 
 
-def _staged_hashed_cells(spark: SparkSession, data_dir: str, files_per_region: int) -> DataFrame:
+def _staged_hashed_cells(
+    spark: SparkSession, data_dir: str, files_per_region: int | None
+) -> DataFrame:
     sk = start_keys(spark, data_dir, HASHED_4)
-    cells = hashed_cells(guest_profiles(spark, data_dir), sk, files_per_region)
+    if files_per_region is None:
+        files_per_region = layout.auto_files_per_region(spark, len(sk))
     path = run_folder(spark, "staged-hashed")
-    layout.stage_cells(cells, path, sk, files_per_region)
+    stage_hashed(guest_profiles(spark, data_dir), path, sk, files_per_region)
     return layout.read_staged(spark, path)
 
 
@@ -320,7 +324,7 @@ def region_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cells are staged as files and read back, so the profile measures what a load writes.
     """
-    staged = _staged_hashed_cells(spark, data_dir, 1)
+    staged = _staged_hashed_cells(spark, data_dir, None)
     return staged.groupBy("region").agg(
         F.count_distinct("rowkey").alias("keys"),
         F.count(F.lit(1)).alias("cells"),
@@ -342,9 +346,8 @@ def bucket_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the keyed table staged as one sorted file per region bucket, read back."""
     sk = start_keys(spark, data_dir, NATURAL)
-    cells = natural_cells(guest_master(spark, data_dir), sk, 2, columns=GUEST_KEYED_COLUMNS)
     path = run_folder(spark, "staged-natural")
-    layout.stage_cells(cells, path, sk, 2)
+    stage_natural(guest_master(spark, data_dir), path, sk, 2, columns=GUEST_KEYED_COLUMNS)
     return layout.read_staged(spark, path)
 
 

@@ -13,7 +13,7 @@ from keycell.operators import cells as cell_ops
 from keycell.operators import layout
 from keycell.operators.sequences import number_rows
 from keycell.plans import reports
-from keycell.plans.guests import hashed_cells, guest_profiles, read_table
+from keycell.plans.guests import guest_profiles, hashed_cells, read_table, stage_hashed
 
 
 def _local(path):
@@ -40,12 +40,19 @@ def test_mutations_round_trip(spark):
         assert names == sorted(names)
 
 
-def test_staged_files_are_sorted_single_buckets(spark, scratch):
+import pytest
+
+
+@pytest.mark.parametrize("by_rows", [False, True])
+def test_staged_files_are_sorted_single_buckets(spark, scratch, by_rows):
     d = data_dir("sf0.01")
     sk = [b"", b"\x40", b"\x80", b"\xc0"]
     cells = hashed_cells(guest_profiles(spark, d), sk, 2)
     path = os.path.join(scratch, "staged")
-    layout.stage_cells(cells, path, sk, 2)
+    if by_rows:
+        stage_hashed(guest_profiles(spark, d), path, sk, 2)
+    else:
+        layout.stage_cells(cells, path, sk, 2)
     files = [f for f in os.listdir(path) if f.endswith(".parquet")]
     assert 1 < len(files) <= 8
     total = 0
