@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keycell.tables.storage import make_dirs, quote_ident, run_folder, sql_string
@@ -35,11 +37,15 @@ def create_external_table(
     kind: str,
     properties: dict[str, str],
     fmt: str = "parquet",
+    clustered_by: list[str] | None = None,
+    buckets: int | None = None,
 ) -> bool:
     """Create a versioned external table unless it exists. Returns True when it was created.
 
     The table's data lives in version folders under a fresh folder below ``root``; the first
-    version is empty.
+    version is empty. With ``clustered_by`` and ``buckets`` the table is bucketed: every
+    version is written hash-partitioned on those columns, so joins on them read the table
+    without shuffling it.
     """
     if table_exists(spark, name):
         return False
@@ -48,13 +54,27 @@ def create_external_table(
     make_dirs(spark, first)
     props = {PROP_KIND: kind, PROP_ROOT: table_root, **properties}
     prop_sql = ", ".join(f"{sql_string(k)}={sql_string(v)}" for k, v in props.items())
+    clustering = ""
+    if clustered_by and buckets:
+        cols = ", ".join(quote_ident(c) for c in clustered_by)
+        clustering = f"CLUSTERED BY ({cols}) INTO {int(buckets)} BUCKETS "
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_ident(name)} ({ddl_columns}) USING {fmt} "
-        f"LOCATION {sql_string(first)} TBLPROPERTIES ({prop_sql})"
+        f"{clustering}LOCATION {sql_string(first)} TBLPROPERTIES ({prop_sql})"
     )
     return True
 
 
+def bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
+    """(number of buckets, bucket columns) of a bucketed table, else None."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(name)}").collect()
+    info = {r["col_name"]: r["data_type"] for r in rows}
+    if "Num Buckets" not in info:
+        return None
+    cols = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
+    return int(info["Num Buckets"]), cols
+
+
 def version_of(location: str) -> int:
     """The version number encoded in a version folder name (v000003-... gives 3)."""
     base = location.rstrip("/").rsplit("/", 1)[-1]
@@ -84,7 +104,21 @@ def write_new_version(
     nxt = version_of(current) + 1
     folder = run_folder(spark, f"v{nxt:06d}-{tag or 'w'}", table_root)
     columns = spark.table(name).columns
-    contents.select(*columns).write.mode("errorifexists").parquet(folder)
+    rows = contents.select(*columns)
+    spec = bucket_spec(spark, name)
+    if spec is None:
+        rows.write.mode("errorifexists").parquet(folder)
+    else:
+        # A bucketed version is written through a catalog entry of its own (bucketed files
+        # need the table writer), which is dropped again; its files stay in the folder.
+        n, cols = spec
+        db = name.rsplit(".", 1)[0] + "." if "." in name else ""
+        staging = f"{db}__staging_{uuid.uuid4().hex[:12]}"
+        (
+            rows.repartition(n, *cols).write.bucketBy(n, *cols).format("parquet")
+            .option("path", folder).mode("errorifexists").saveAsTable(staging)
+        )
+        spark.sql(f"DROP TABLE {quote_ident(staging)}")
     spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {sql_string(folder)}")
     spark.catalog.refreshTable(name)
     return folder

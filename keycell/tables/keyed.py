@@ -34,12 +34,18 @@ KIND = "keyed"
 
 
 def create_keyed_table(
-    spark: SparkSession, name: str, schema: T.StructType, key: Sequence[str], root: str
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType,
+    key: Sequence[str],
+    root: str,
+    buckets: int | None = None,
 ) -> bool:
     """Create a keyed table unless it exists; returns True if it was created.
 
     Key columns are declared NOT NULL and recorded with the table. Creating an existing table
-    changes nothing.
+    changes nothing. With ``buckets`` the table is bucketed on its key: upserts, deletes and
+    change logs then join against it without shuffling the table, only the batch.
     """
     key = list(key)
     names = [f.name for f in schema.fields]
@@ -52,7 +58,8 @@ def create_keyed_table(
         for f in schema.fields
     )
     return catalog.create_external_table(
-        spark, name, ddl, root, KIND, {PROP_KEY: ",".join(key)}
+        spark, name, ddl, root, KIND, {PROP_KEY: ",".join(key)},
+        clustered_by=key if buckets else None, buckets=buckets,
     )
 
 

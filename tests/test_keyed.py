@@ -123,3 +123,22 @@ def test_sequence_expression_matches_spec(spark):
     ]:
         df = spark.range(40).select(sequence_value(F.col("id"), spec).alias("v"))
         assert [r[0] for r in df.collect()] == [spec.value_at(i) for i in range(40)]
+
+
+def test_bucketed_table_merges_without_shuffling_the_table(spark):
+    root = checkpoint_root(spark)
+    t = _name()
+    schema = spark.createDataFrame([], "ID STRING, A STRING").schema
+    keyed.create_keyed_table(spark, t, schema, ["ID"], root, buckets=8)
+    keyed.replace_contents(
+        spark, t, spark.createDataFrame([(str(i), "a") for i in range(100)], "ID string, A string")
+    )
+    batch = spark.createDataFrame([("5", "b"), ("500", "c")], "id string, a string")
+    stored, supplied = keyed.prepare_batch(spark.table(t).columns, ["ID"], batch)
+    merged = keyed.merge_rows(spark.table(t), stored, ["ID"], supplied)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1
+    keyed.upsert_rows(spark, t, batch)
+    rows = dict(_rows(spark, t))
+    assert len(rows) == 101 and rows["5"] == "b" and rows["500"] == "c"
