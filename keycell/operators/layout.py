@@ -239,6 +239,38 @@ def sort_cells_global(cells: DataFrame, path: str) -> DataFrame:
     return read_with_positions(spark, path)
 
 
+def sort_rows_within_regions(
+    rows: DataFrame, start_keys: Sequence[bytes], path: str, columns: Sequence[str], family: str
+) -> DataFrame:
+    """``sort_within_regions`` for wide rows with one row per ``rowkey``: the rows are sorted
+    by key and become cells in qualifier order, so only rows are sorted."""
+    from keycell.operators.cells import rows_to_cells
+
+    spark = rows.sparkSession
+    ordered = (
+        rows.withColumn("region", region_of("rowkey", start_keys))
+        .repartitionById(len(start_keys), F.col("region"))
+        .sortWithinPartitions("rowkey")
+    )
+    cells = rows_to_cells(ordered, "rowkey", sorted(columns), family, carry=["region"])
+    cells.select(*CELL_ORDER, "value", "region").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(
+        *CELL_ORDER, "value", "region", F.col("_metadata.row_index").alias("pos")
+    )
+
+
+def sort_rows_global(rows: DataFrame, path: str, columns: Sequence[str], family: str) -> DataFrame:
+    """``sort_cells_global`` for wide rows with one row per ``rowkey``: rows are range
+    partitioned and sorted by key, then become cells in qualifier order."""
+    from keycell.operators.cells import rows_to_cells
+
+    spark = rows.sparkSession
+    ordered = rows.repartitionByRange(F.col("rowkey")).sortWithinPartitions("rowkey")
+    cells = rows_to_cells(ordered, "rowkey", sorted(columns), family)
+    cells.select(*CELL_ORDER, "value").write.mode("errorifexists").parquet(path)
+    return read_with_positions(spark, path)
+
+
 def repartition_by_count(df: DataFrame, rows_per_partition: int) -> DataFrame:
     """Spread rows over max(1, row_count // rows_per_partition) partitions.
 

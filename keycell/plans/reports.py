@@ -354,14 +354,18 @@ def stage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_within_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the keyed table in one sorted file per region, with positions."""
     sk = start_keys(spark, data_dir, NATURAL)
-    cells = natural_cells(guest_master(spark, data_dir), columns=GUEST_KEYED_COLUMNS)
-    return layout.sort_within_regions(cells, sk, run_folder(spark, "sorted-regions"))
+    rows = guest_master(spark, data_dir)
+    keyed = rows.select(natural_rowkey(GUEST_KEY).alias("rowkey"), *GUEST_KEYED_COLUMNS)
+    return layout.sort_rows_within_regions(
+        keyed, sk, run_folder(spark, "sorted-regions"), GUEST_KEYED_COLUMNS, "info"
+    )
 
 
 def sort_cells_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the keyed table in one global order across files, with positions."""
-    cells = natural_cells(guest_master(spark, data_dir), columns=GUEST_KEYED_COLUMNS)
-    return layout.sort_cells_global(cells, run_folder(spark, "sorted-global"))
+    rows = guest_master(spark, data_dir)
+    keyed = rows.select(natural_rowkey(GUEST_KEY).alias("rowkey"), *GUEST_KEYED_COLUMNS)
+    return layout.sort_rows_global(keyed, run_folder(spark, "sorted-global"), GUEST_KEYED_COLUMNS, "info")
 
 
 def split_keys_even(spark: SparkSession, data_dir: str, regions: int = 8) -> DataFrame:

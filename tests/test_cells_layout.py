@@ -146,3 +146,20 @@ def test_repartition_by_count_partitions(spark):
 def test_guest_columns_in_cells_to_rows(spark):
     out = reports.cells_to_rows(spark, data_dir("sf0.01"))
     assert out.columns == ["rowkey"] + GUEST_COLUMNS
+
+
+def test_row_sorted_positions_match_cell_sorted(spark, scratch):
+    from keycell.functions.keys import natural_rowkey
+    from keycell.columns import GUEST_KEYED_COLUMNS
+    from keycell.plans.guests import guest_master, natural_cells
+
+    d = data_dir("odd")
+    rows = guest_master(spark, d).select(natural_rowkey("ID").alias("rowkey"), *GUEST_KEYED_COLUMNS)
+    cells = natural_cells(guest_master(spark, d), columns=GUEST_KEYED_COLUMNS)
+    a = layout.sort_rows_global(rows, os.path.join(scratch, "a"), GUEST_KEYED_COLUMNS, "info")
+    b = layout.sort_cells_global(cells, os.path.join(scratch, "b"))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    sk = [b"", b"2", b"4", b"6", b"8"]
+    c = layout.sort_rows_within_regions(rows, sk, os.path.join(scratch, "c"), GUEST_KEYED_COLUMNS, "info")
+    e = layout.sort_within_regions(cells, sk, os.path.join(scratch, "e"))
+    assert sorted(map(tuple, c.collect())) == sorted(map(tuple, e.collect()))
