@@ -214,22 +214,50 @@ def surrogate_keys_for_new_ids(
 
 def surrogate_keys_from_changes(
     spark: SparkSession, changes: DataFrame, keyed_table: str, seq_table: str, seq_name: str,
-    key: str = GUEST_KEY, out: str = "guest_key",
+    key: str = GUEST_KEY, out: str = "guest_key", key_map: str | None = None,
 ) -> DataFrame:
-    """New sequence keys for IDs first created by accepted UPSERTs, in order of first change."""
-    target = spark.table(keyed_table)
+    """New sequence keys for IDs first created by accepted UPSERTs, in order of first change.
+
+    IDs already in the keyed table get no key. With ``key_map`` (a keyed table of
+    ``key, first_change_id, out``) the log can be processed chunk by chunk: IDs keyed by an
+    earlier chunk are skipped and this chunk's new keys are added to the map, so chunks give
+    the same keys as the whole log. The sequence position is stored before the map is
+    written, so a failed run never hands out a value twice.
+    """
     from keycell.operators.changes import UPSERT, classify_changes
 
+    target = spark.table(keyed_table)
     accepted = classify_changes(changes, target.columns, key).filter(
         F.col("reason").isNull() & (F.col("op") == UPSERT)
     )
     firsts = accepted.groupBy(key).agg(F.min("change_id").alias("first_change_id"))
     new = firsts.join(target.select(key), key, "left_anti")
-    return resume_sequence(spark, new, ["first_change_id", key], seq_table, seq_name, out)
+    if key_map is not None:
+        new = new.join(spark.table(key_map).select(key), key, "left_anti")
+    keys = resume_sequence(spark, new, ["first_change_id", key], seq_table, seq_name, out)
+    if key_map is not None:
+        keyed.upsert_rows(spark, key_map, keys.select(key, "first_change_id", out))
+    return keys.select(key, "first_change_id", out)
+
+
+KEY_MAP_DDL = "ID STRING NOT NULL, first_change_id BIGINT, guest_key BIGINT"
+
+
+def create_key_map(spark: SparkSession, name: str, root: str, key: str = GUEST_KEY) -> bool:
+    """A keyed table mapping IDs to the surrogate keys handed out for them."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField(key, T.StringType(), False),
+        T.StructField("first_change_id", T.LongType()),
+        T.StructField("guest_key", T.LongType()),
+    ])
+    return keyed.create_keyed_table(spark, name, schema, [key], root)
 
 
 __all__ = [
     "LoadReport", "apply_keyed_changes", "assign_sequence", "load_cells_hashed",
     "load_cells_natural", "load_table_to_keyed", "load_text_to_keyed", "resume_sequence",
     "surrogate_keys_for_new_ids", "surrogate_keys_from_changes", "upsert_source_rows",
+    "create_key_map",
 ]

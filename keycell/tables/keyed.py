@@ -137,8 +137,10 @@ def prepare_batch(
     order = [mapping[o] if isinstance(o, str) else o for o in (order_by or [])]
     winners = greatest_per_key(renamed, key, in_batch_order, order_by=order)
     supplied = [c for c in target_columns if c in in_batch_order]
+    types = dict(winners.dtypes)
     stored = winners.select(
-        *[F.col(k) for k in key], *[empty_to_null(c).alias(c) for c in supplied]
+        *[F.col(k) for k in key],
+        *[(empty_to_null(c) if types[c] == "string" else F.col(c)).alias(c) for c in supplied],
     )
     return stored, supplied
 

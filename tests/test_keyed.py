@@ -142,3 +142,36 @@ def test_bucketed_table_merges_without_shuffling_the_table(spark):
     keyed.upsert_rows(spark, t, batch)
     rows = dict(_rows(spark, t))
     assert len(rows) == 101 and rows["5"] == "b" and rows["500"] == "c"
+
+
+def test_surrogate_keys_in_chunks_equal_whole_log(spark):
+    from conftest import data_dir
+    from keycell.columns import GUEST_KEYED_SCHEMA
+    from keycell.plans import loads
+    from keycell.plans.guests import guest_master, read_table
+    from keycell.tables import catalog
+
+    d = data_dir("sf0.01")
+    root = checkpoint_root(spark)
+
+    def setup():
+        t, seqs, kmap = _name("g"), _name("s"), _name("m")
+        keyed.create_keyed_table(spark, t, GUEST_KEYED_SCHEMA, ["ID"], root)
+        keyed.replace_contents(spark, t, guest_master(spark, d))
+        seq_tables.create_sequence_table(spark, seqs, root)
+        catalog.write_new_version(spark, seqs, read_table(spark, d, "key_sequences"))
+        loads.create_key_map(spark, kmap, root)
+        return t, seqs, kmap
+
+    changes = read_table(spark, d, "keyed_changes")
+    t, seqs, kmap = setup()
+    whole = loads.surrogate_keys_from_changes(spark, changes, t, seqs, "guest_seq", key_map=kmap)
+    expected = sorted(map(tuple, whole.collect()))
+    t, seqs, kmap = setup()
+    batches = sorted(r[0] for r in changes.select("batch_id").distinct().collect())
+    cut = batches[len(batches) // 2] if len(batches) > 1 else batches[0] + 1
+    for part in (changes.filter(F.col("batch_id") < cut), changes.filter(F.col("batch_id") >= cut)):
+        loads.surrogate_keys_from_changes(spark, part, t, seqs, "guest_seq", key_map=kmap)
+    assert sorted(map(tuple, spark.table(kmap).collect())) == expected
+    n = len(expected)
+    assert seq_tables.read_sequence(spark, seqs, "guest_seq").current_value == 1000 + n - 1
