@@ -61,6 +61,39 @@ def region_of(rowkey, start_keys: Sequence[bytes]) -> Column:
     return _count_at_most(key, splits, 0, len(splits)).cast("int")
 
 
+def regions_by_sort(keys: DataFrame, splits: DataFrame, path: str) -> DataFrame:
+    """Region of every distinct row key, for any number of regions, without a plan literal.
+
+    ``splits`` holds ``(region_no, start_key)``. Distinct keys and the start keys after the
+    first are numbered together in key order (a start key before a key equal to it), and the
+    keys alone are numbered too; the difference of a key's two positions is the number of
+    start keys <= it, its region. Two global sorts and a join on the key; nothing goes
+    through the driver. Returns ``(rowkey, region)``.
+    """
+    from keycell.operators.sequences import number_rows
+
+    distinct = keys.select("rowkey").distinct()
+    starts = splits.filter(F.col("region_no") > 0).select(F.col("start_key").alias("rowkey"))
+    union = distinct.withColumn("tag", F.lit(1)).unionByName(starts.withColumn("tag", F.lit(0)))
+    in_union = number_rows(union, ["rowkey", "tag"], f"{path}/union", "pu").filter("tag = 1")
+    in_keys = number_rows(distinct, ["rowkey"], f"{path}/keys", "pk")
+    return in_union.join(in_keys, "rowkey").select(
+        "rowkey", (F.col("pu") - F.col("pk")).cast("int").alias("region")
+    )
+
+
+def with_regions(
+    df: DataFrame, splits: DataFrame, path: str, max_literal: int = MAX_REGIONS
+) -> DataFrame:
+    """Add ``region`` to rows with a ``rowkey``: a compiled binary search over the start keys
+    when there are at most ``max_literal`` regions, else ``regions_by_sort`` and a join."""
+    n = splits.count()
+    if n <= max_literal:
+        keys = [bytes(r["start_key"]) for r in splits.orderBy("region_no").collect()]
+        return df.withColumn("region", region_of("rowkey", keys))
+    return df.join(regions_by_sort(df, splits, path), "rowkey")
+
+
 def files_per_region_bound(files_per_region: int) -> int:
     """Buckets per region: at least 1, at most 128."""
     return min(max(1, int(files_per_region)), MAX_FILES_PER_REGION)

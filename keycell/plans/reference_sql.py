@@ -283,6 +283,27 @@ SELECT file_name, line_no, field_count, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+KEYED_ROWS_FROM_CELLS = "SELECT decode(rowkey) AS ID, " + ", ".join(
+    f"nullif(max(CASE WHEN qualifier = '{c}' THEN decode(value) END), '') AS {c}"
+    for c in GUEST_KEYED_COLUMNS if c != "ID"
+) + " FROM cell_store WHERE family = 'info' GROUP BY rowkey"
+
+_NATURAL_ROWS = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY ID ORDER BY {_desc(GUEST_COLUMNS)}) AS rn
+  FROM guest_profiles WHERE ID IS NOT NULL AND ID <> ''
+) WHERE rn = 1
+"""
+
+NATURAL_LOAD_BY_REGION = f"""
+SELECT region, count(*)::BIGINT AS keys, (33 * count(*))::BIGINT AS cells, sum(bytes)::BIGINT AS value_bytes,
+       min(rowkey) AS min_key, max(rowkey) AS max_key
+FROM (SELECT encode(ID) AS rowkey, {_region("encode(ID)", "guest_natural")} AS region,
+             {" + ".join(f"coalesce(octet_length(encode({c})), 0)" for c in GUEST_COLUMNS)} AS bytes
+      FROM ({_NATURAL_ROWS}))
+GROUP BY region
+"""
+
 # Query name -> reference SQL.
 ALL = {
     "count_rows": COUNT_GUEST_ROWS,
@@ -318,4 +339,6 @@ ALL = {
     "keyed_changes_summary": CHANGE_BATCH_SUMMARY,
     "late_changes_report": LATE_CHANGES,
     "quarantine_bad_lines": BAD_TEXT_LINES,
+    "keyed_from_cells": KEYED_ROWS_FROM_CELLS,
+    "natural_region_profile": NATURAL_LOAD_BY_REGION,
 }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keycell.columns import GUEST_COLUMNS, GUEST_KEY, GUEST_KEYED_COLUMNS, HASHED_KEY_PARTS
 from keycell.functions.keys import hashed_rowkey, key_text, natural_rowkey, string_hash, uint32_bytes
 from keycell.functions.values import blank_to_empty as blank_to_empty_expr
-from keycell.functions.values import is_blank, utf8_or_empty
+from keycell.functions.values import empty_to_null, is_blank, utf8_or_empty
 from keycell.operators import cells as cell_ops
 from keycell.operators import changes as change_ops
 from keycell.operators import layout
@@ -205,6 +205,49 @@ def reconcile_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.col("status").isNotNull())
 
 
+def keyed_from_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed guest table rebuilt from the cell table (family 'info').
+
+    The recovery direction of a natural-key load: ID is the row key read as UTF-8, every other
+    column the value of its qualifier; a missing cell and empty bytes both become NULL, as a
+    keyed table stores no empty strings.
+    """
+    cells = read_table(spark, data_dir, "cell_store").filter(F.col("family") == "info")
+    others = [c for c in GUEST_KEYED_COLUMNS if c != GUEST_KEY]
+    wide = cell_ops.cells_to_rows(cells, others)
+    return wide.select(
+        F.decode("rowkey", "UTF-8").alias(GUEST_KEY),
+        *[empty_to_null(c).alias(c) for c in others],
+    )
+
+
+def natural_region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys, cells and value bytes per region of a natural-key load into the natural table.
+
+    Natural IDs cluster in key ranges, so a few regions can take most of a load; this shows
+    how much before staging files one region at a time.
+    """
+    from keycell.plans.guests import natural_rows
+
+    sk = start_keys(spark, data_dir, NATURAL)
+    rows = natural_rows(guest_profiles(spark, data_dir))
+    size = sum(
+        [F.length(utf8_or_empty(c)) for c in GUEST_COLUMNS[1:]], F.length(utf8_or_empty(GUEST_COLUMNS[0]))
+    )
+    keyed = rows.select(
+        layout.region_of(natural_rowkey(GUEST_KEY), sk).alias("region"),
+        natural_rowkey(GUEST_KEY).alias("rowkey"),
+        size.alias("bytes"),
+    )
+    return keyed.groupBy("region").agg(
+        F.count(F.lit(1)).alias("keys"),
+        (F.count(F.lit(1)) * len(GUEST_COLUMNS)).alias("cells"),
+        F.sum("bytes").cast("bigint").alias("value_bytes"),
+        F.min("rowkey").alias("min_key"),
+        F.max("rowkey").alias("max_key"),
+    )
+
+
 # ---------------------------------------------------------------- source profiling
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:

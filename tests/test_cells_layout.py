@@ -163,3 +163,23 @@ def test_row_sorted_positions_match_cell_sorted(spark, scratch):
     c = layout.sort_rows_within_regions(rows, sk, os.path.join(scratch, "c"), GUEST_KEYED_COLUMNS, "info")
     e = layout.sort_within_regions(cells, sk, os.path.join(scratch, "e"))
     assert sorted(map(tuple, c.collect())) == sorted(map(tuple, e.collect()))
+
+
+def test_regions_by_sort_equals_compiled_search(spark, scratch):
+    import random
+
+    rnd = random.Random(5)
+    starts = [b""] + sorted(bytes(rnd.randrange(256) for _ in range(rnd.randint(1, 2))) for _ in range(40))
+    starts.insert(3, starts[3])
+    splits = spark.createDataFrame(
+        [(i, bytearray(k)) for i, k in enumerate(starts)], "region_no int, start_key binary"
+    )
+    keys = [bytes(rnd.randrange(256) for _ in range(rnd.randint(0, 3))) for _ in range(400)] + starts
+    df = spark.createDataFrame([(bytearray(k), i) for i, k in enumerate(keys)], "rowkey binary, i int")
+    by_sort = layout.with_regions(df, splits, os.path.join(scratch, "r"), max_literal=2)
+    compiled = layout.with_regions(df, splits, os.path.join(scratch, "c"))
+    assert sorted(map(tuple, by_sort.select("i", "region").collect())) == sorted(
+        map(tuple, compiled.select("i", "region").collect())
+    )
+    expected = {i: sum(1 for s in starts[1:] if s <= k) for i, k in enumerate(keys)}
+    assert {r.i: r.region for r in by_sort.collect()} == expected
