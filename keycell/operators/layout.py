@@ -165,7 +165,7 @@ def stage_cells(
         .repartitionById(slots, (F.col("region") * f + F.col("bucket")).cast("int"))
         .sortWithinPartitions(*CELL_ORDER)
     )
-    laid_out.write.mode("errorifexists").parquet(path)
+    laid_out.write.option("maxRecordsPerFile", 0).mode("errorifexists").parquet(path)
     return path
 
 
@@ -198,9 +198,9 @@ def stage_rows(
         .sortWithinPartitions("rowkey")
     )
     cells = rows_to_cells(ordered, "rowkey", sorted(columns), family, carry=["region", "bucket"])
-    cells.select("rowkey", "family", "qualifier", "value", "region", "bucket").write.mode(
-        "errorifexists"
-    ).parquet(path)
+    cells.select("rowkey", "family", "qualifier", "value", "region", "bucket").write.option(
+        "maxRecordsPerFile", 0
+    ).mode("errorifexists").parquet(path)
     return path
 
 
@@ -259,7 +259,7 @@ def sort_within_regions(
         .repartitionById(regions, F.col("region"))
         .sortWithinPartitions(*CELL_ORDER)
     )
-    laid_out.write.mode("errorifexists").parquet(path)
+    laid_out.write.option("maxRecordsPerFile", 0).mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(
         *CELL_ORDER, "value", "region", F.col("_metadata.row_index").alias("pos")
     )
@@ -286,7 +286,9 @@ def sort_rows_within_regions(
         .sortWithinPartitions("rowkey")
     )
     cells = rows_to_cells(ordered, "rowkey", sorted(columns), family, carry=["region"])
-    cells.select(*CELL_ORDER, "value", "region").write.mode("errorifexists").parquet(path)
+    cells.select(*CELL_ORDER, "value", "region").write.option("maxRecordsPerFile", 0).mode(
+        "errorifexists"
+    ).parquet(path)
     return spark.read.parquet(path).select(
         *CELL_ORDER, "value", "region", F.col("_metadata.row_index").alias("pos")
     )
