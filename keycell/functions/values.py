@@ -10,15 +10,27 @@ from pyspark.sql import functions as F
 # \A and \z anchor the whole value (a '$' would also accept a trailing line terminator).
 _BLANK_PATTERN = r"\A\p{javaWhitespace}*\z"
 
+# The same whitespace characters, listed: a non-empty blank value must start with one of them.
+_JAVA_WHITESPACE = (
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x21)] + ["\u1680"]
+    + [chr(c) for c in range(0x2000, 0x2007)] + [chr(c) for c in range(0x2008, 0x200B)]
+    + ["\u2028", "\u2029", "\u205f", "\u3000"]
+)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def is_blank(c) -> Column:
-    """True when the value is NULL, empty, or only Java whitespace."""
+    """True when the value is NULL, empty, or only Java whitespace.
+
+    The regular expression runs only for values that start with whitespace, a cheap set
+    lookup on the first character, so most values never reach it.
+    """
     col = _col(c)
-    return col.isNull() | col.rlike(_BLANK_PATTERN)
+    maybe = F.substring(col, 1, 1).isin(_JAVA_WHITESPACE)
+    return col.isNull() | (col == F.lit("")) | (maybe & col.rlike(_BLANK_PATTERN))
 
 
 def blank_to_empty(c) -> Column:
