@@ -42,11 +42,3 @@ def greatest_per_key(
     if count_as:
         select.append(F.col(count_as))
     return out.select(*select)
-
-
-def rows_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Input rows per key, with the number of different rows among them."""
-    key = list(key)
-    return df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("source_rows"),
-    )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from keycell.operators.sequences import SequenceSpec
 from keycell.tables import catalog
-from keycell.tables.storage import quote_ident
 
 SEQUENCE_DDL = (
     "seq_name STRING NOT NULL, start_with BIGINT, increment_by BIGINT, min_value BIGINT, "
@@ -75,7 +74,3 @@ def reserve(spark: SparkSession, table: str, seq_name: str, n: int) -> SequenceS
         )
         catalog.write_new_version(spark, table, updated)
     return spec
-
-
-def sequence_table_name(name: str) -> str:
-    return quote_ident(name)
