@@ -82,6 +82,23 @@ def regions_by_sort(keys: DataFrame, splits: DataFrame, path: str) -> DataFrame:
     )
 
 
+def add_region(df: DataFrame, start_keys: Sequence[bytes]) -> DataFrame:
+    """Add ``region`` for the ``rowkey`` column, for any number of start keys.
+
+    Up to ``MAX_REGIONS`` start keys become a compiled binary search; more are assigned
+    exactly by ``regions_by_sort`` (start keys distributed as a DataFrame, then a join).
+    """
+    if len(start_keys) <= MAX_REGIONS:
+        return df.withColumn("region", region_of("rowkey", start_keys))
+    from keycell.tables.storage import run_folder
+
+    spark = df.sparkSession
+    splits = spark.createDataFrame(
+        [(i, bytearray(k)) for i, k in enumerate(start_keys)], "region_no INT, start_key BINARY"
+    )
+    return df.join(regions_by_sort(df, splits, run_folder(spark, "regions")), "rowkey")
+
+
 def with_regions(
     df: DataFrame, splits: DataFrame, path: str, max_literal: int = MAX_REGIONS
 ) -> DataFrame:
@@ -128,18 +145,6 @@ def bucket_of_uint32_key(h, files_per_region: int) -> Column:
     return (F.pmod(uint32_key_bytes_hash(col), F.lit(2147483648)) % f).cast("int")
 
 
-def with_region_bucket(
-    df: DataFrame, start_keys: Sequence[bytes], files_per_region: int, rowkey: str = "rowkey"
-) -> DataFrame:
-    """Add ``region``, ``bucket`` and ``partition = region * f + bucket``."""
-    f = files_per_region_bound(files_per_region)
-    return (
-        df.withColumn("region", region_of(rowkey, start_keys))
-        .withColumn("bucket", bucket_of(rowkey, f))
-        .withColumn("partition", (F.col("region") * f + F.col("bucket")).cast("int"))
-    )
-
-
 def stage_cells(
     cells: DataFrame,
     path: str,
@@ -156,7 +161,7 @@ def stage_cells(
     """
     f = files_per_region_bound(files_per_region)
     if "region" not in cells.columns:
-        cells = cells.withColumn("region", region_of("rowkey", start_keys))
+        cells = add_region(cells, start_keys)
     if "bucket" not in cells.columns:
         cells = cells.withColumn("bucket", bucket_of("rowkey", f))
     slots = len(start_keys) * f
@@ -189,7 +194,7 @@ def stage_rows(
 
     f = files_per_region_bound(files_per_region)
     if "region" not in rows.columns:
-        rows = rows.withColumn("region", region_of("rowkey", start_keys))
+        rows = add_region(rows, start_keys)
     if "bucket" not in rows.columns:
         rows = rows.withColumn("bucket", bucket_of("rowkey", f))
     slots = len(start_keys) * f
@@ -254,8 +259,7 @@ def sort_within_regions(
     spark = cells.sparkSession
     regions = len(start_keys)
     laid_out = (
-        cells.select(*CELL_ORDER, "value")
-        .withColumn("region", region_of("rowkey", start_keys))
+        add_region(cells.select(*CELL_ORDER, "value"), start_keys)
         .repartitionById(regions, F.col("region"))
         .sortWithinPartitions(*CELL_ORDER)
     )
@@ -281,7 +285,7 @@ def sort_rows_within_regions(
 
     spark = rows.sparkSession
     ordered = (
-        rows.withColumn("region", region_of("rowkey", start_keys))
+        add_region(rows, start_keys)
         .repartitionById(len(start_keys), F.col("region"))
         .sortWithinPartitions("rowkey")
     )

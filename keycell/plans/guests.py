@@ -18,11 +18,11 @@ from keycell.functions.values import blank_to_empty
 from keycell.operators.cells import rows_to_cells
 from keycell.operators.dedupe import greatest_per_key
 from keycell.operators.layout import (
+    add_region,
     stage_rows,
     bucket_of,
     bucket_of_uint32_key,
     files_per_region_bound,
-    region_of,
     start_keys_from,
 )
 
@@ -95,7 +95,7 @@ def hashed_key_rows(rows: DataFrame, start_keys_list: list[bytes], files_per_reg
         uint32_bytes("key_hash").alias("rowkey"),
         bucket_of_uint32_key("key_hash", f).alias("bucket"),
         *[blank_to_empty(c).alias(c) for c in GUEST_COLUMNS],
-    ).withColumn("region", region_of("rowkey", start_keys_list))
+    ).transform(lambda df: add_region(df, start_keys_list))
 
 
 def stage_hashed(
@@ -150,7 +150,7 @@ def natural_cells(
     keyed = rows.select(natural_rowkey(GUEST_KEY).alias("rowkey"), *cols)
     carry: list[str] = []
     if start_keys_list is not None:
-        keyed = keyed.withColumn("region", region_of("rowkey", start_keys_list)).withColumn(
+        keyed = add_region(keyed, start_keys_list).withColumn(
             "bucket", bucket_of("rowkey", files_per_region)
         )
         carry = ["region", "bucket"]

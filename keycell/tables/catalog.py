@@ -39,6 +39,7 @@ def create_external_table(
     fmt: str = "parquet",
     clustered_by: list[str] | None = None,
     buckets: int | None = None,
+    table_root: str | None = None,
 ) -> bool:
     """Create a versioned external table unless it exists. Returns True when it was created.
 
@@ -49,7 +50,7 @@ def create_external_table(
     """
     if table_exists(spark, name):
         return False
-    table_root = run_folder(spark, name.replace(".", "_"), root)
+    table_root = table_root or run_folder(spark, name.replace(".", "_"), root)
     first = f"{table_root}/v000000"
     make_dirs(spark, first)
     props = {PROP_KIND: kind, PROP_ROOT: table_root, **properties}

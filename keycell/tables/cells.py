@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from keycell.columns import CELL_COLUMNS
 from keycell.tables import catalog
-from keycell.tables.storage import quote_ident, sql_string
+from keycell.tables.storage import quote_ident, run_folder, sql_string
 
 PROP_FAMILIES = "keycell.families"
 PROP_START_KEYS = "keycell.start_keys"
+PROP_LAYOUT = "keycell.layout"
 KIND = "cells"
 CELL_DDL = "rowkey BINARY, family STRING, qualifier STRING, value BINARY"
 COORDINATE = ["rowkey", "family", "qualifier"]
@@ -41,8 +42,19 @@ def create_cell_table(
     keys = [bytes(k) for k in start_keys]
     if not keys or keys[0] != b"":
         raise ValueError("the first region start key must be empty")
-    props = {PROP_FAMILIES: ",".join(fams), PROP_START_KEYS: ",".join(k.hex() for k in keys)}
-    return catalog.create_external_table(spark, name, CELL_DDL, root, KIND, props)
+    if catalog.table_exists(spark, name):
+        return False
+    # Start keys can be many; they are kept as a small Parquet table in the table's folder,
+    # written before the table exists, rather than as a table property.
+    table_root = run_folder(spark, name.replace(".", "_"), root)
+    layout_path = f"{table_root}/_layout"
+    spark.createDataFrame(
+        [(i, bytearray(k)) for i, k in enumerate(keys)], "region_no INT, start_key BINARY"
+    ).coalesce(1).write.mode("errorifexists").parquet(layout_path)
+    props = {PROP_FAMILIES: ",".join(fams), PROP_LAYOUT: layout_path}
+    return catalog.create_external_table(
+        spark, name, CELL_DDL, root, KIND, props, table_root=table_root
+    )
 
 
 def declared_families(spark: SparkSession, name: str) -> list[str]:
@@ -52,19 +64,29 @@ def declared_families(spark: SparkSession, name: str) -> list[str]:
     return props[PROP_FAMILIES].split(",")
 
 
-def declared_start_keys(spark: SparkSession, name: str) -> list[bytes]:
+def declared_splits(spark: SparkSession, name: str) -> DataFrame:
+    """The table's regions as ``(region_no, start_key)``."""
     props = catalog.table_properties(spark, name)
-    return [bytes.fromhex(h) for h in props.get(PROP_START_KEYS, "").split(",")]
+    if PROP_LAYOUT in props:
+        return spark.read.parquet(props[PROP_LAYOUT])
+    keys = [bytes.fromhex(h) for h in props.get(PROP_START_KEYS, "").split(",")]
+    return spark.createDataFrame(
+        [(i, bytearray(k)) for i, k in enumerate(keys)], "region_no INT, start_key BINARY"
+    )
+
+
+def declared_start_keys(spark: SparkSession, name: str) -> list[bytes]:
+    """The table's region start keys in region order."""
+    rows = declared_splits(spark, name).orderBy("region_no").collect()
+    return [bytes(r["start_key"]) for r in rows]
 
 
 def declared_layout(spark: SparkSession, name: str) -> DataFrame:
     """The layout recorded with the table: one row per region with its start key and the
     declared families."""
-    keys = declared_start_keys(spark, name)
     fams = declared_families(spark, name)
-    rows = [(i, bytearray(k), fams) for i, k in enumerate(keys)]
-    return spark.createDataFrame(
-        rows, "region_no INT, start_key BINARY, families ARRAY<STRING>"
+    return declared_splits(spark, name).select(
+        "region_no", "start_key", F.array(*[F.lit(f) for f in fams]).alias("families")
     )
 
 

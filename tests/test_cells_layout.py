@@ -183,3 +183,16 @@ def test_regions_by_sort_equals_compiled_search(spark, scratch):
     )
     expected = {i: sum(1 for s in starts[1:] if s <= k) for i, k in enumerate(keys)}
     assert {r.i: r.region for r in by_sort.collect()} == expected
+
+
+def test_add_region_beyond_the_compiled_bound(spark, monkeypatch):
+    import random
+
+    rnd = random.Random(9)
+    starts = [b""] + sorted({bytes(rnd.randrange(256) for _ in range(2)) for _ in range(30)})
+    keys = [bytes(rnd.randrange(256) for _ in range(rnd.randint(0, 3))) for _ in range(300)]
+    df = spark.createDataFrame([(bytearray(k), i) for i, k in enumerate(keys)], "rowkey binary, i int")
+    compiled = {r.i: r.region for r in layout.add_region(df, starts).collect()}
+    monkeypatch.setattr(layout, "MAX_REGIONS", 4)
+    by_sort = {r.i: r.region for r in layout.add_region(df, starts).collect()}
+    assert compiled == by_sort == {i: sum(1 for s in starts[1:] if s <= k) for i, k in enumerate(keys)}
