@@ -91,13 +91,18 @@ def version_tag(location: str) -> str:
 
 
 def write_new_version(
-    spark: SparkSession, name: str, contents: DataFrame, tag: str = ""
+    spark: SparkSession, name: str, contents: DataFrame, tag: str = "", cluster: bool = False
 ) -> str:
     """Write ``contents`` as the table's next version and switch the table to it atomically.
 
     The write goes to a new folder; only after it succeeded does one ALTER TABLE repoint the
     table, so a failure leaves the table unchanged. ``tag`` is kept in the folder name and
     lets streaming writers recognise their own commits after a restart.
+
+    For a bucketed table the writer assigns buckets itself. Contents computed from the table
+    by a join or filter on its key are already laid out by bucket, one bucket per task, so
+    they are written as they are; ``cluster`` shuffles other contents (an initial load) on the
+    bucket columns first so that each bucket is one file.
     """
     props = table_properties(spark, name)
     table_root = props[PROP_ROOT]
@@ -115,8 +120,9 @@ def write_new_version(
         n, cols = spec
         db = name.rsplit(".", 1)[0] + "." if "." in name else ""
         staging = f"{db}__staging_{uuid.uuid4().hex[:12]}"
+        laid_out = rows.repartition(n, *cols) if cluster else rows
         (
-            rows.repartition(n, *cols).write.bucketBy(n, *cols).format("parquet")
+            laid_out.write.bucketBy(n, *cols).format("parquet")
             .option("path", folder).mode("errorifexists").saveAsTable(staging)
         )
         spark.sql(f"DROP TABLE {quote_ident(staging)}")

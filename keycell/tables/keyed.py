@@ -216,4 +216,4 @@ def replace_contents(spark: SparkSession, name: str, rows: DataFrame) -> str:
     checked = rows.select(*cols).withColumn(
         key[0], F.when(null_key, F.raise_error(F.lit("NULL key"))).otherwise(F.col(key[0]))
     )
-    return catalog.write_new_version(spark, name, checked)
+    return catalog.write_new_version(spark, name, checked, cluster=True)

@@ -142,6 +142,13 @@ def test_bucketed_table_merges_without_shuffling_the_table(spark):
     keyed.upsert_rows(spark, t, batch)
     rows = dict(_rows(spark, t))
     assert len(rows) == 101 and rows["5"] == "b" and rows["500"] == "c"
+    # The merged version is written one file per bucket, without shuffling it again.
+    import os
+    from keycell.tables import catalog
+
+    loc = catalog.table_location(spark, t)
+    loc = loc[5:] if loc.startswith("file:") else loc
+    assert len([f for f in os.listdir(loc) if f.endswith(".parquet")]) <= 8
 
 
 def test_surrogate_keys_in_chunks_equal_whole_log(spark):
