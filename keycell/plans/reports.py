@@ -296,22 +296,25 @@ def hashed_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blank_cells_by_qualifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL, blank and filled value counts per source column, in one pass."""
+    """NULL, blank and filled value counts per source column, in one pass.
+
+    Two counts per column (non-NULL values, and non-NULL blank values) plus the row count give
+    all three figures; fewer aggregate expressions keep the aggregation in generated code.
+    """
     p = guest_profiles(spark, data_dir)
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for c in GUEST_COLUMNS:
         aggs += [
-            F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"),
+            F.count(c).alias(f"v_{c}"),
             F.count(F.when(F.col(c).isNotNull() & is_blank(c), 1)).alias(f"b_{c}"),
-            F.count(F.when(~is_blank(c), 1)).alias(f"f_{c}"),
         ]
     wide = p.agg(*aggs)
     entries = F.array(*[
         F.struct(
             F.lit(c).alias("qualifier"),
-            F.col(f"n_{c}").alias("null_values"),
+            (F.col("rows") - F.col(f"v_{c}")).alias("null_values"),
             F.col(f"b_{c}").alias("blank_values"),
-            F.col(f"f_{c}").alias("filled_values"),
+            (F.col(f"v_{c}") - F.col(f"b_{c}")).alias("filled_values"),
         )
         for c in GUEST_COLUMNS
     ])
