@@ -39,6 +39,7 @@ class LoadReport:
 
 
 def _observed(obs: Observation) -> dict:
+    """Metrics of an observation; empty when the observed plan did not run to the end."""
     try:
         return {k: (0 if v is None else int(v)) for k, v in obs.get.items()}
     except Exception:
@@ -92,8 +93,9 @@ def load_text_to_keyed(spark: SparkSession, text_path: str, target: str) -> Load
         run_folder(spark, "quarantine"),
     )
     good = parsed.filter(F.col("reason").isNull()).select("line_order", *GUEST_COLUMNS)
-    winners = greatest_per_key(good, [GUEST_KEY], ["line_order"] + [c for c in GUEST_COLUMNS if c != GUEST_KEY])
-    keyed.upsert_rows(spark, target, winners.drop("line_order"))
+    others = [c for c in GUEST_COLUMNS if c != GUEST_KEY]
+    winners = greatest_per_key(good, [GUEST_KEY], others, order_by=["line_order"])
+    keyed.upsert_rows(spark, target, winners)
     return LoadReport(target, True, {}, quarantine_path=qpath)
 
 
