@@ -32,15 +32,45 @@ def key_text(*parts) -> Column:
     return F.concat(*[F.coalesce(_col(p), F.lit("null")) for p in parts])
 
 
+# Session setting choosing how the string hash is computed: "jvm" (default) calls the JVM's
+# String.hashCode through reflect; "builtin" folds the UTF-16 code units with built-in
+# expressions, for platforms that do not allow reflect.
+STRING_HASH_CONF = "spark.keycell.stringHash"
+
+
 def string_hash(text) -> Column:
     """The 32-bit polynomial hash of a string over its UTF-16 code units, as a signed INT.
 
     This is exactly the JVM's ``String.hashCode``; ``reflect`` calls it inside the executor
     JVM, so no Python runs per row. A NULL text hashes to 0.
     """
+    from pyspark.sql import SparkSession
+
+    session = SparkSession.getActiveSession()
+    if session is not None and session.conf.get(STRING_HASH_CONF, "jvm") == "builtin":
+        return string_hash_builtin(text)
     return F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), _col(text)).cast("int")
 
 
+def string_hash_builtin(text) -> Column:
+    """``string_hash`` from built-in expressions only: the UTF-16BE bytes of the text, four
+    hex digits per code unit, folded as h = (31 * h + unit) mod 2**32. Slower (the fold is an
+    interpreted higher-order function) but needs nothing beyond Spark SQL."""
+    t = F.coalesce(_col(text), F.lit(""))
+    hx = F.hex(F.encode(t, "UTF-16BE"))
+    units = F.length(hx) / 4
+
+    def step(acc, i):
+        unit = F.conv(F.substring(hx, i * 4 + 1, 4), 16, 10).cast("bigint")
+        return F.pmod(acc * 31 + unit, F.lit(TWO_32))
+
+    folded = F.aggregate(
+        F.sequence(F.lit(0), (units - 1).cast("int")), F.lit(0).cast("bigint"), step
+    )
+    unsigned = F.when(F.length(t) == 0, F.lit(0).cast("bigint")).otherwise(folded)
+    return F.when(unsigned >= TWO_31, unsigned - TWO_32).otherwise(unsigned).cast("int")
+
+
 def uint32_bytes(h) -> Column:
     """A 32-bit integer as 4 big-endian bytes (negative values wrap to their unsigned form)."""
     unsigned = F.pmod(_col(h).cast("bigint"), F.lit(TWO_32))

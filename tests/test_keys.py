@@ -135,3 +135,20 @@ def test_null_natural_key_fails(spark):
 
 def test_guest_columns_are_33():
     assert len(GUEST_COLUMNS) == 33 and GUEST_COLUMNS[-1] == "ID"
+
+
+def test_builtin_string_hash_equals_jvm_hash(spark):
+    from keycell.functions.keys import string_hash_builtin
+
+    rnd = random.Random(13)
+    alphabet = "aZ09 \t　 上海é\U0001F600\U00010348"
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 40))) for _ in range(300)]
+    df = spark.createDataFrame([(t,) for t in texts + ["nullnullnull"]], "t string")
+    out = df.select(string_hash("t"), string_hash_builtin("t")).collect()
+    assert all(a == b for a, b in out)
+    spark.conf.set("spark.keycell.stringHash", "builtin")
+    try:
+        row = spark.createDataFrame([("1", "Aa", "00123")], "ID string, ADDRESS string, ZIP string")
+        assert row.select(F.hex(hashed_rowkey("ID", "ADDRESS", "ZIP"))).first()[0] == "F8CFAEA1"
+    finally:
+        spark.conf.unset("spark.keycell.stringHash")
