@@ -41,17 +41,28 @@ def start_keys_from(splits: DataFrame, table_name: str) -> list[bytes]:
     return [bytes(r["start_key"]) for r in ordered]
 
 
-def _count_at_most(key: Column, splits: list[bytes], lo: int, hi: int) -> Column:
+def _count_at_most(key: Column, splits: list, lo: int, hi: int) -> Column:
     """Number of ``splits`` (sorted) that are <= key, known to lie in [lo, hi]."""
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi + 1) // 2
+    bound = splits[mid - 1]
+    literal = F.lit(bytearray(bound)) if isinstance(bound, (bytes, bytearray)) else F.lit(bound)
     return F.when(
-        key >= F.lit(bytearray(splits[mid - 1])),
+        key >= literal,
         _count_at_most(key, splits, mid, hi),
     ).otherwise(_count_at_most(key, splits, lo, mid - 1))
 
 
+def count_at_most(value, bounds: Sequence) -> Column:
+    """How many of ``bounds`` are <= the value: a compiled binary search over literals."""
+    if len(bounds) > MAX_REGIONS:
+        raise ValueError(f"more than {MAX_REGIONS} bounds")
+    col = F.col(value) if isinstance(value, str) else value
+    ordered = sorted(bounds)
+    return _count_at_most(col, ordered, 0, len(ordered)).cast("int")
+
+
 def region_of(rowkey, start_keys: Sequence[bytes]) -> Column:
     """Region number of a row key: how many start keys after the first are <= the key."""
     if len(start_keys) > MAX_REGIONS:
