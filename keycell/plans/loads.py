@@ -92,11 +92,17 @@ def load_text_to_keyed(spark: SparkSession, text_path: str, target: str) -> Load
         parsed.filter(F.col("reason").isNotNull()).select("file_path", "line", "field_count", "reason"),
         run_folder(spark, "quarantine"),
     )
-    good = parsed.filter(F.col("reason").isNull()).select("line_order", *GUEST_COLUMNS)
+    obs = Observation("text_load")
+    observed = parsed.observe(
+        obs,
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
+    )
+    good = observed.filter(F.col("reason").isNull()).select("line_order", *GUEST_COLUMNS)
     others = [c for c in GUEST_COLUMNS if c != GUEST_KEY]
     winners = greatest_per_key(good, [GUEST_KEY], others, order_by=["line_order"])
     keyed.upsert_rows(spark, target, winners)
-    return LoadReport(target, True, {}, quarantine_path=qpath)
+    return LoadReport(target, True, _observed(obs), quarantine_path=qpath)
 
 
 def apply_keyed_changes(spark: SparkSession, target: str, changes: DataFrame) -> LoadReport:
@@ -104,11 +110,19 @@ def apply_keyed_changes(spark: SparkSession, target: str, changes: DataFrame) ->
 
     Rejected changes are quarantined with their reason; the table is rewritten once.
     """
+    from keycell.operators.changes import reject_reason
+
     key = keyed.key_columns(spark, target)[0]
     table = spark.table(target)
     qpath = quarantine(rejected_changes(changes, table.columns, key), run_folder(spark, "rejects"))
-    catalog.write_new_version(spark, target, apply_changes(table, changes, key))
-    return LoadReport(target, True, {}, quarantine_path=qpath)
+    obs = Observation("changes")
+    observed = changes.observe(
+        obs,
+        F.count(F.lit(1)).alias("change_rows"),
+        F.count(F.when(reject_reason(table.columns, key).isNotNull(), 1)).alias("rejected_rows"),
+    )
+    catalog.write_new_version(spark, target, apply_changes(table, observed, key))
+    return LoadReport(target, True, _observed(obs), quarantine_path=qpath)
 
 
 # ---------------------------------------------------------------- cell loads

@@ -32,3 +32,18 @@ def test_load_table_and_cells(spark):
     report = main(["load-cells", "hashed", src, cells, "--save"])
     assert report["counts"]["rows"] == guest_profiles(spark, d).count()
     assert spark.table(cells).count() == 33 * report["counts"]["keys"]
+
+
+def test_change_report_counts(spark):
+    from keycell.plans import loads
+    from keycell.plans.guests import read_table
+
+    d = data_dir("odd")
+    target = f"g_{uuid.uuid4().hex[:8]}"
+    keyed.create_keyed_table(spark, target, GUEST_KEYED_SCHEMA, ["ID"], checkpoint_root(spark))
+    keyed.replace_contents(spark, target, guest_master(spark, d))
+    changes = read_table(spark, d, "keyed_changes")
+    report = loads.apply_keyed_changes(spark, target, changes)
+    assert report.counts["change_rows"] == changes.count()
+    rejected = spark.read.parquet(report.quarantine_path).count()
+    assert 0 < report.counts["rejected_rows"] >= rejected
