@@ -4,7 +4,9 @@ A pre-split cell table is described by its region start keys, ascending, the fir
 A key belongs to the last region whose start key is <= the key (bytes compared unsigned), so a
 key equal to a start key opens that region. The start keys are table metadata, bounded by the
 region count; they are turned into a balanced tree of comparisons (a binary search of depth
-log2(regions)) that Spark compiles into the scan's generated code.
+log2(regions)) that Spark compiles into the scan's generated code. Tables with more regions
+than a plan literal should hold are assigned exactly by sorting keys and start keys together
+(``regions_by_sort``), which ``add_region`` and ``with_regions`` pick automatically.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import Window
 from keycell.functions.keys import bytes_hash, uint32_key_bytes_hash
 from keycell.tables.storage import list_files
 
-# Region start keys are inlined into the plan. HBase-style tables have at most tens of
-# thousands of regions; beyond this bound the list is not a plan literal.
+# Region start keys are inlined into the plan up to this many; beyond it regions are assigned
+# by a sort instead (see regions_by_sort).
 MAX_REGIONS = 65536
 MAX_FILES_PER_REGION = 128
 CELL_ORDER = ["rowkey", "family", "qualifier"]
@@ -29,7 +31,8 @@ def start_keys_from(splits: DataFrame, table_name: str) -> list[bytes]:
     """Start keys of one table from a ``(table_name, region_no, start_key)`` table.
 
     The list is table metadata whose size is the region count; it is checked against
-    ``MAX_REGIONS`` before it is brought to the driver.
+    ``MAX_REGIONS`` before it is brought to the driver. Larger tables pass their splits as a
+    DataFrame to ``with_regions`` instead.
     """
     rows = splits.filter(F.col("table_name") == table_name).select("region_no", "start_key")
     n = rows.count()
