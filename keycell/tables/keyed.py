@@ -199,9 +199,12 @@ def drop_table(spark: SparkSession, name: str) -> bool:
         return False
     props = catalog.table_properties(spark, name)
     root = props.get(catalog.PROP_ROOT)
+    # A bulk load can point a table at its staging folder, outside the table's own folder.
+    location = catalog.table_location(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
-    if root:
-        remove_own_folder(spark, root)
+    for folder in (root, location):
+        if folder:
+            remove_own_folder(spark, folder)
     return True
 
 
