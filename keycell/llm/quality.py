@@ -24,10 +24,10 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 RULES = {
     "symbols": "n_symbols > 0.1 * n_words",
     "exclamations": "octet_length(body) - octet_length(replace(body, '!', '')) > 0.1 * n_words",
-    "capitals": "char_length(regexp_replace(body, '[^\\\\p{Lu}]+', '')) > 0.4 * word_chars",
+    "capitals": "body rlike '\\\\p{Lu}{2}' AND char_length(regexp_replace(body, '[^\\\\p{Lu}]+', '')) > 0.4 * word_chars",
     "long_words": "word_chars > 40 * n_words",
     "repeated_lines": "n_dup_lines > 0.5 * size(split(body, '\\n'))",
-    "little_variety": "size(array_distinct(split(body, '[\\\\x20\\\\x09-\\\\x0D]+'))) < 0.2 * n_words",
+    "little_variety": "n_distinct < 0.2 * n_words",
 }
 
 
@@ -41,6 +41,13 @@ def _computed(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(made)))
 
 
+def _window_hash(word: Column, i: Column) -> Column:
+    """Hash of the words from position ``i`` on, from the hashes of single words."""
+    for j in range(1, WINDOW):
+        word = word.bitwiseXOR(F.shiftleft(F.get("words", i + j), j))
+    return word
+
+
 def _occurs_again(windows: Column, i: Column, window: Column) -> Column:
     """Whether a window of a sorted list has an equal neighbour."""
     return F.coalesce(F.get(windows, i - 1)["hash"] == window["hash"], F.lit(False)) | F.coalesce(
@@ -49,12 +56,12 @@ def _occurs_again(windows: Column, i: Column, window: Column) -> Column:
 
 
 def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` (all columns of ``df`` as a struct), ``body`` (the text) and five statistics of it.
+    """``row`` (all columns of ``df`` as a struct), ``body`` (the text) and statistics of it.
 
     ``n_words``: runs between ASCII white space. ``word_chars``: code points in words.
     ``n_symbols``: characters of ``#*$%&|<>``. ``n_dup_lines``: lines with a word that equal an
     earlier line. ``n_repeat_words``: words inside five-word windows that occur twice or more in
-    the text. All are 0 for NULL, empty and blank texts. There is no shuffle.
+    the text. ``n_distinct``: different words. All are 0 for NULL, empty and blank texts. There is no shuffle.
     """
     row, _ = packed(df)
     blank = F.lit(WHITE_CHARACTERS)
@@ -68,19 +75,19 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     symbols = sum(
         (F.octet_length("body") - F.octet_length(F.replace("body", F.lit(s))) for s in SYMBOLS), F.lit(0)
     )
+    symbols = F.when(F.rlike("body", F.lit(f"[{SYMBOLS}]")), symbols).otherwise(0)
     counted = _computed(
         words, ["row", "body"],
         n_words=F.size("words"),
         word_chars=F.char_length(F.array_join("words", "")),
         n_symbols=symbols,
+        n_distinct=F.size(F.array_distinct("words")),
         n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
         words=F.transform("words", lambda word: F.xxhash64(word)),
     )
-    kept = ["row", "body", *STATISTICS[:4]]
-    starts = F.sequence(F.lit(0), F.col("n_words") - WINDOW)
-    hashed = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + j) for j in range(WINDOW)]))
-    windows = _computed(
-        counted, kept, windows=F.when(F.col("n_words") >= WINDOW, hashed).otherwise(F.array().cast("array<bigint>"))
+    kept = ["row", "body", "n_distinct", *STATISTICS[:4]]
+    windows = _computed(counted, kept, windows=F.transform("words", _window_hash)).withColumn(
+        "windows", F.slice("windows", 1, F.greatest(F.col("n_words") - WINDOW + 1, F.lit(0)))
     )
     # Only texts in which a window occurs again have their windows sorted.
     again = F.size(F.array_distinct("windows")) < F.size("windows")
@@ -97,7 +104,7 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     )
     repeated = F.when(F.col("windows").isNull(), 0).otherwise(covered)
     return _computed(
-        ordered, ["row", "body"],
+        ordered, ["row", "body", "n_distinct"],
         **{c: F.col(c).cast("bigint") for c in STATISTICS[:4]}, n_repeat_words=repeated.cast("bigint"),
     )
 
