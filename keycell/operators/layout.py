@@ -2,11 +2,8 @@
 
 A pre-split cell table is described by its region start keys, ascending, the first one empty.
 A key belongs to the last region whose start key is <= the key (bytes compared unsigned), so a
-key equal to a start key opens that region. The start keys are table metadata, bounded by the
-region count; they are turned into a balanced tree of comparisons (a binary search of depth
-log2(regions)) that Spark compiles into the scan's generated code. Tables with more regions
-than a plan literal should hold are assigned exactly by sorting keys and start keys together
-(``regions_by_sort``), which ``add_region`` and ``with_regions`` pick automatically.
+key equal to a start key opens that region. The start keys are table metadata, one for each
+region; the plan holds them as one array constant, which is searched once per row key.
 """
 
 from __future__ import annotations
@@ -20,9 +17,6 @@ from pyspark.sql import Window
 from keycell.functions.keys import bytes_hash, uint32_key_bytes_hash
 from keycell.tables.storage import list_files
 
-# Region start keys are inlined into the plan up to this many; beyond it regions are assigned
-# by a sort instead (see regions_by_sort).
-MAX_REGIONS = 65536
 MAX_FILES_PER_REGION = 128
 CELL_ORDER = ["rowkey", "family", "qualifier"]
 
@@ -30,99 +24,49 @@ CELL_ORDER = ["rowkey", "family", "qualifier"]
 def start_keys_from(splits: DataFrame, table_name: str) -> list[bytes]:
     """Start keys of one table from a ``(table_name, region_no, start_key)`` table.
 
-    The list is table metadata whose size is the region count; it is checked against
-    ``MAX_REGIONS`` before it is brought to the driver. Larger tables pass their splits as a
-    DataFrame to ``with_regions`` instead.
+    The list is table metadata with one short key per region.
     """
-    rows = splits.filter(F.col("table_name") == table_name).select("region_no", "start_key")
-    n = rows.count()
-    if n == 0:
+    rows = splits.filter(F.col("table_name") == table_name).orderBy("region_no").collect()
+    if not rows:
         raise ValueError(f"no regions recorded for {table_name}")
-    if n > MAX_REGIONS:
-        raise ValueError(f"{table_name} has {n} regions, more than {MAX_REGIONS}")
-    ordered = rows.orderBy("region_no").collect()
-    return [bytes(r["start_key"]) for r in ordered]
-
-
-def _count_at_most(key: Column, splits: list, lo: int, hi: int) -> Column:
-    """Number of ``splits`` (sorted) that are <= key, known to lie in [lo, hi]."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    bound = splits[mid - 1]
-    literal = F.lit(bytearray(bound)) if isinstance(bound, (bytes, bytearray)) else F.lit(bound)
-    return F.when(
-        key >= literal,
-        _count_at_most(key, splits, mid, hi),
-    ).otherwise(_count_at_most(key, splits, lo, mid - 1))
+    return [bytes(r["start_key"]) for r in rows]
 
 
 def count_at_most(value, bounds: Sequence) -> Column:
-    """How many of ``bounds`` are <= the value: a compiled binary search over literals."""
-    if len(bounds) > MAX_REGIONS:
-        raise ValueError(f"more than {MAX_REGIONS} bounds")
+    """How many of ``bounds`` (byte strings or integers) are <= the value; 0 for NULL.
+
+    A binary search in one array constant: the plan has the same size for any number of bounds.
+    Byte strings are compared as hexadecimal text, which sorts like the bytes.
+    """
+    if not bounds:
+        return F.lit(0)
     col = F.col(value) if isinstance(value, str) else value
     ordered = sorted(bounds)
-    return _count_at_most(col, ordered, 0, len(ordered)).cast("int")
-
+    if isinstance(ordered[0], (bytes, bytearray)):
+        table = F.split(F.lit(",".join(b.hex().upper() for b in ordered)), ",")
+        key = F.hex(col)
+    else:
+        table = F.split(F.lit(",".join(map(str, ordered))), ",").cast("array<bigint>")
+        key = col.cast("bigint")
 
-def region_of(rowkey, start_keys: Sequence[bytes]) -> Column:
-    """Region number of a row key: how many start keys after the first are <= the key."""
-    if len(start_keys) > MAX_REGIONS:
-        raise ValueError(f"more than {MAX_REGIONS} regions")
-    key = F.col(rowkey) if isinstance(rowkey, str) else rowkey
-    splits = sorted(bytes(k) for k in list(start_keys)[1:])
-    return _count_at_most(key, splits, 0, len(splits)).cast("int")
+    def step(done: Column, size: Column) -> Column:
+        reached = done["n"] + size
+        fits = (reached <= len(ordered)) & (F.get(table, reached - 1) <= done["key"])
+        return F.struct(F.when(fits, reached).otherwise(done["n"]).alias("n"), done["key"].alias("key"))
 
+    sizes = F.array(*[F.lit(1 << i) for i in reversed(range(len(ordered).bit_length()))])
+    start = F.struct(F.lit(0).alias("n"), key.alias("key"))
+    return F.aggregate(sizes, start, step, lambda done: done["n"])
 
-def regions_by_sort(keys: DataFrame, splits: DataFrame, path: str) -> DataFrame:
-    """Region of every distinct row key, for any number of regions, without a plan literal.
 
-    ``splits`` holds ``(region_no, start_key)``. Distinct keys and the start keys after the
-    first are numbered together in key order (a start key before a key equal to it), and the
-    keys alone are numbered too; the difference of a key's two positions is the number of
-    start keys <= it, its region. Two global sorts and a join on the key; nothing goes
-    through the driver. Returns ``(rowkey, region)``.
-    """
-    from keycell.operators.sequences import number_rows
-
-    distinct = keys.select("rowkey").distinct()
-    starts = splits.filter(F.col("region_no") > 0).select(F.col("start_key").alias("rowkey"))
-    union = distinct.withColumn("tag", F.lit(1)).unionByName(starts.withColumn("tag", F.lit(0)))
-    in_union = number_rows(union, ["rowkey", "tag"], f"{path}/union", "pu").filter("tag = 1")
-    in_keys = number_rows(distinct, ["rowkey"], f"{path}/keys", "pk")
-    return in_union.join(in_keys, "rowkey").select(
-        "rowkey", (F.col("pu") - F.col("pk")).cast("int").alias("region")
-    )
+def region_of(rowkey, start_keys: Sequence[bytes]) -> Column:
+    """Region number of a row key: how many start keys after the first are <= the key."""
+    return count_at_most(rowkey, [bytes(k) for k in list(start_keys)[1:]])
 
 
 def add_region(df: DataFrame, start_keys: Sequence[bytes]) -> DataFrame:
-    """Add ``region`` for the ``rowkey`` column, for any number of start keys.
-
-    Up to ``MAX_REGIONS`` start keys become a compiled binary search; more are assigned
-    exactly by ``regions_by_sort`` (start keys distributed as a DataFrame, then a join).
-    """
-    if len(start_keys) <= MAX_REGIONS:
-        return df.withColumn("region", region_of("rowkey", start_keys))
-    from keycell.tables.storage import run_folder
-
-    spark = df.sparkSession
-    splits = spark.createDataFrame(
-        [(i, bytearray(k)) for i, k in enumerate(start_keys)], "region_no INT, start_key BINARY"
-    )
-    return df.join(regions_by_sort(df, splits, run_folder(spark, "regions")), "rowkey")
-
-
-def with_regions(
-    df: DataFrame, splits: DataFrame, path: str, max_literal: int = MAX_REGIONS
-) -> DataFrame:
-    """Add ``region`` to rows with a ``rowkey``: a compiled binary search over the start keys
-    when there are at most ``max_literal`` regions, else ``regions_by_sort`` and a join."""
-    n = splits.count()
-    if n <= max_literal:
-        keys = [bytes(r["start_key"]) for r in splits.orderBy("region_no").collect()]
-        return df.withColumn("region", region_of("rowkey", keys))
-    return df.join(regions_by_sort(df, splits, path), "rowkey")
+    """Add ``region`` for the ``rowkey`` column."""
+    return df.withColumn("region", region_of("rowkey", start_keys))
 
 
 def files_per_region_bound(files_per_region: int) -> int:

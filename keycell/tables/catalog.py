@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keycell.tables.storage import make_dirs, quote_ident, run_folder, sql_string
+from keycell.tables.storage import (
+    make_dirs,
+    quote_ident,
+    read_text,
+    run_folder,
+    sql_string,
+    write_text,
+)
 
 PROP_KIND = "keycell.kind"
 PROP_ROOT = "keycell.root"
+PROGRESS = "_streams.json"  # in a version folder; readers of tables skip names with an underscore
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -83,21 +93,23 @@ def version_of(location: str) -> int:
     return int(digits) if digits.isdigit() else 0
 
 
-def version_tag(location: str) -> str:
-    """The commit tag encoded in a version folder name, '' when there is none."""
-    base = location.rstrip("/").rsplit("/", 1)[-1]
-    parts = base.split("-")
-    return parts[1] if len(parts) >= 3 else ""
+def stream_progress(spark: SparkSession, name: str) -> dict[str, dict]:
+    """What each stream has committed to the table, as kept with its current version."""
+    return json.loads(read_text(spark, f"{table_location(spark, name)}/{PROGRESS}") or "{}")
 
 
 def write_new_version(
-    spark: SparkSession, name: str, contents: DataFrame, tag: str = "", cluster: bool = False
+    spark: SparkSession,
+    name: str,
+    contents: DataFrame,
+    cluster: bool = False,
+    progress: dict[str, dict] | None = None,
 ) -> str:
     """Write ``contents`` as the table's next version and switch the table to it atomically.
 
     The write goes to a new folder; only after it succeeded does one ALTER TABLE repoint the
-    table, so a failure leaves the table unchanged. ``tag`` is kept in the folder name and
-    lets streaming writers recognise their own commits after a restart.
+    table, so a failure leaves the table unchanged. ``progress`` (by stream) is stored with the
+    version, together with what other streams stored before; every later version carries it on.
 
     For a bucketed table the writer assigns buckets itself. Contents computed from the table
     by a join or filter on its key are already laid out by bucket, one bucket per task, so
@@ -108,9 +120,13 @@ def write_new_version(
     table_root = props[PROP_ROOT]
     current = table_location(spark, name)
     nxt = version_of(current) + 1
-    folder = run_folder(spark, f"v{nxt:06d}-{tag or 'w'}", table_root)
-    columns = spark.table(name).columns
-    rows = contents.select(*columns)
+    folder = run_folder(spark, f"v{nxt:06d}", table_root)
+    # Values that do not fit the table's types fail here, before the table is switched.
+    rows = contents.select(*[
+        F.col(quote_ident(f.name)).cast(f.dataType).alias(f.name) if contents.schema[f.name].dataType != f.dataType
+        else F.col(quote_ident(f.name))
+        for f in spark.table(name).schema
+    ])
     spec = bucket_spec(spark, name)
     if spec is None:
         rows.write.mode("errorifexists").parquet(folder)
@@ -126,6 +142,9 @@ def write_new_version(
             .option("path", folder).mode("errorifexists").saveAsTable(staging)
         )
         spark.sql(f"DROP TABLE {quote_ident(staging)}")
+    carried = {**stream_progress(spark, name), **(progress or {})}
+    if carried:
+        write_text(spark, f"{folder}/{PROGRESS}", json.dumps(carried))
     spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {sql_string(folder)}")
     spark.catalog.refreshTable(name)
     return folder

@@ -66,6 +66,28 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file of metadata."""
+    fs, jpath = _fs_and_path(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small file, None if there is none."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> bool:
     """Delete a folder this process created; any other path is left alone."""
     path = path.rstrip("/")

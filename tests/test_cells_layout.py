@@ -165,34 +165,20 @@ def test_row_sorted_positions_match_cell_sorted(spark, scratch):
     assert sorted(map(tuple, c.collect())) == sorted(map(tuple, e.collect()))
 
 
-def test_regions_by_sort_equals_compiled_search(spark, scratch):
+def test_regions_of_a_hundred_thousand_start_keys(spark):
+    import bisect
     import random
 
     rnd = random.Random(5)
-    starts = [b""] + sorted(bytes(rnd.randrange(256) for _ in range(rnd.randint(1, 2))) for _ in range(40))
-    starts.insert(3, starts[3])
-    splits = spark.createDataFrame(
-        [(i, bytearray(k)) for i, k in enumerate(starts)], "region_no int, start_key binary"
-    )
-    keys = [bytes(rnd.randrange(256) for _ in range(rnd.randint(0, 3))) for _ in range(400)] + starts
+    starts = [b"", *sorted(rnd.randbytes(rnd.randint(1, 4)) for _ in range(100_000))]
+    keys = [rnd.randbytes(rnd.randint(0, 5)) for _ in range(2_000)] + starts[:300]
     df = spark.createDataFrame([(bytearray(k), i) for i, k in enumerate(keys)], "rowkey binary, i int")
-    by_sort = layout.with_regions(df, splits, os.path.join(scratch, "r"), max_literal=2)
-    compiled = layout.with_regions(df, splits, os.path.join(scratch, "c"))
-    assert sorted(map(tuple, by_sort.select("i", "region").collect())) == sorted(
-        map(tuple, compiled.select("i", "region").collect())
-    )
-    expected = {i: sum(1 for s in starts[1:] if s <= k) for i, k in enumerate(keys)}
-    assert {r.i: r.region for r in by_sort.collect()} == expected
+    expected = {i: bisect.bisect_right(starts, k, lo=1) - 1 for i, k in enumerate(keys)}
+    assert {r.i: r.region for r in layout.add_region(df, starts).collect()} == expected
 
 
-def test_add_region_beyond_the_compiled_bound(spark, monkeypatch):
-    import random
-
-    rnd = random.Random(9)
-    starts = [b""] + sorted({bytes(rnd.randrange(256) for _ in range(2)) for _ in range(30)})
-    keys = [bytes(rnd.randrange(256) for _ in range(rnd.randint(0, 3))) for _ in range(300)]
-    df = spark.createDataFrame([(bytearray(k), i) for i, k in enumerate(keys)], "rowkey binary, i int")
-    compiled = {r.i: r.region for r in layout.add_region(df, starts).collect()}
-    monkeypatch.setattr(layout, "MAX_REGIONS", 4)
-    by_sort = {r.i: r.region for r in layout.add_region(df, starts).collect()}
-    assert compiled == by_sort == {i: sum(1 for s in starts[1:] if s <= k) for i, k in enumerate(keys)}
+def test_count_of_integer_bounds(spark):
+    df = spark.range(-3, 12)
+    assert [r[0] for r in df.select(layout.count_at_most("id", [5, -2, 5, 9])).collect()] == [
+        sum(b <= i for b in (5, -2, 5, 9)) for i in range(-3, 12)
+    ]

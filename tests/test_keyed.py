@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keycell.operators.sequences import SequenceSpec
 from keycell.tables import keyed
@@ -182,3 +183,14 @@ def test_surrogate_keys_in_chunks_equal_whole_log(spark):
     assert sorted(map(tuple, spark.table(kmap).collect())) == expected
     n = len(expected)
     assert seq_tables.read_sequence(spark, seqs, "guest_seq").current_value == 1000 + n - 1
+
+
+def test_upserts_are_cast_to_the_types_of_the_table(spark):
+    t = f"typed_{uuid.uuid4().hex[:8]}"
+    keyed.create_keyed_table(spark, t, StructType.fromDDL(SCHEMA), ["mykey"], checkpoint_root(spark))
+    wide = spark.createDataFrame([(1, "a"), (2, "b")], "mykey BIGINT, mycolumn STRING")
+    keyed.upsert_rows(spark, t, wide)
+    assert sorted(map(tuple, spark.table(t).collect())) == [(1, "a"), (2, "b")]
+    with pytest.raises(Exception):
+        keyed.upsert_rows(spark, t, spark.createDataFrame([(2**40, "c")], "mykey BIGINT, mycolumn STRING"))
+    assert spark.table(t).count() == 2
