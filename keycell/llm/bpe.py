@@ -31,7 +31,7 @@ PIECES = regex.compile(
 # White space with the word after it. The split pattern always begins a piece where white space
 # begins, so texts can be cut there first, and the ids of whole runs can be looked up.
 RUNS = re.compile(r"\s*\S+|\s+")
-KEPT_FRAGMENTS = 800_000
+KEPT_FRAGMENTS = 200_000
 
 
 def byte_characters() -> list[str]:

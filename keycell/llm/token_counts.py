@@ -24,7 +24,7 @@ from keycell.tables.storage import path_exists
 
 SPACE = "▁"  # stands for a space inside pieces
 RUNS = re.compile(f"[ {SPACE}]+[^ {SPACE}]*")
-KEPT_RUNS = 800_000
+KEPT_RUNS = 200_000
 
 
 class PieceCounter:

@@ -10,10 +10,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # Upper limit of text bytes that are turned into word arrays at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # Every ASCII byte that is neither a letter nor a digit becomes a space; A-Z become a-z.
 ALPHANUMERIC = bytes(
@@ -29,14 +30,13 @@ def blocks(
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut record batches into slices of about ``limit`` text bytes (one row at least)."""
     for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text))
-        sizes = np.asarray(column.cast(pa.binary()).fill_null(b"").to_pylist(), dtype=object)
-        ends = np.cumsum([len(x) for x in sizes]) if len(sizes) else np.zeros(0, np.int64)
+        column = batch.column(batch.schema.get_field_index(text)).cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
-            yield batch.slice(start, stop - start), list(sizes[start:stop])
+            yield batch.slice(start, stop - start), column.slice(start, stop - start).to_pylist()
             start = stop
 
 
