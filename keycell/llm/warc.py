@@ -97,8 +97,12 @@ def parse(data: bytes) -> tuple[int | None, str, int, str, str, int | None]:
 
 def build_dictionary(rows: DataFrame) -> bytes:
     """Zstandard dictionary of a bounded sample of records; empty if they are too few for one."""
+    whole = rows.filter("payload IS NOT NULL")
+    # A share of the hash range, so that tasks send no more than what the sample needs.
+    share = int(1_000_000_000 * min(1.0, SAMPLED_RECORDS / max(whole.count(), 1)))
+    chance = F.pmod(F.xxhash64("payload_digest", "page_id"), F.lit(1_000_000_000))
     sample = (
-        rows.filter("payload IS NOT NULL").orderBy(F.xxhash64("payload_digest", "page_id")).limit(SAMPLED_RECORDS)
+        whole.filter(chance < share).limit(SAMPLED_RECORDS)
         .withColumn("payload", F.expr(f"substring(payload, 1, {SAMPLED_BYTES})")).toPandas()
     )
     records = [
