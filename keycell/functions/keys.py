@@ -24,12 +24,12 @@ def _col(c) -> Column:
 
 
 def key_text(*parts) -> Column:
-    """Concatenate key parts with no separator; a NULL part is written as the text ``null``.
+    """Concatenate key parts as text with no separator; a NULL part is written as ``null``.
 
     Values are used raw: no trimming, case change or blank handling, so different triples can
     give the same text.
     """
-    return F.concat(*[F.coalesce(_col(p), F.lit("null")) for p in parts])
+    return F.concat(*[F.coalesce(_col(p).cast("string"), F.lit("null")) for p in parts])
 
 
 # Session setting choosing how the string hash is computed: "jvm" (default) calls the JVM's

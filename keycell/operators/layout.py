@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from keycell.functions.keys import bytes_hash, uint32_key_bytes_hash
-from keycell.tables.storage import list_files
 
 MAX_FILES_PER_REGION = 128
 CELL_ORDER = ["rowkey", "family", "qualifier"]
@@ -103,6 +102,30 @@ def bucket_of_uint32_key(h, files_per_region: int) -> Column:
     return (F.pmod(uint32_key_bytes_hash(col), F.lit(2147483648)) % f).cast("int")
 
 
+def slot_values(spark: SparkSession, slots: int) -> list[int]:
+    """For each partition number below ``slots`` the least integer that Spark's hash sends there."""
+    tried = 2 * slots
+    while True:
+        places = F.pmod(F.hash(F.col("id").cast("int")), F.lit(slots))
+        rows = spark.range(tried).groupBy(places.alias("slot")).agg(F.min("id").alias("id")).collect()
+        if len(rows) == slots:
+            return [r["id"] for r in sorted(rows, key=lambda r: r["slot"])]
+        tried *= 2
+
+
+def partition_by_bucket(df: DataFrame, start_keys: Sequence[bytes], files_per_region: int) -> DataFrame:
+    """Add ``slot`` and shuffle so that each partition holds one region bucket of row keys.
+
+    Other than with ``repartitionById``, the result counts as partitioned by ``slot``: each bucket
+    is known by an integer whose hash leads to a partition of its own.
+    """
+    f = files_per_region_bound(files_per_region)
+    slots = len(start_keys) * f
+    values = F.split(F.lit(",".join(map(str, slot_values(df.sparkSession, slots)))), ",").cast("array<int>")
+    number = region_of("rowkey", start_keys) * f + bucket_of("rowkey", f)
+    return df.withColumn("slot", F.get(values, number)).repartition(slots, "slot")
+
+
 def stage_cells(
     cells: DataFrame,
     path: str,
@@ -188,10 +211,8 @@ def read_with_positions(spark: SparkSession, path: str, pos: str = "pos") -> Dat
     """Read files written by ``write_sorted`` with each row's 0-based position in file order.
 
     Position = rows in earlier files + the row's index in its file. The per-file counts form a
-    table of one row per file (bounded by the number of written files, checked below), which
-    is broadcast to the rows.
+    table of one row per file.
     """
-    n_files = len(list_files(spark, path, ".parquet"))
     data = spark.read.parquet(path).select(
         "*",
         F.col("_metadata.file_name").alias("__file"),
@@ -204,8 +225,7 @@ def read_with_positions(spark: SparkSession, path: str, pos: str = "pos") -> Dat
         (F.sum("__n").over(Window.orderBy("__part", "__file").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"),
     ).fillna(0, subset=["__offset"])
-    small = F.broadcast(offsets) if n_files <= 100000 else offsets
-    out = data.join(small, "__file").withColumn(pos, (F.col("__offset") + F.col("__row")).cast("bigint"))
+    out = data.join(offsets, "__file").withColumn(pos, (F.col("__offset") + F.col("__row")).cast("bigint"))
     return out.drop("__file", "__row", "__offset")
 
 

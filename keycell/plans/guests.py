@@ -3,6 +3,8 @@ one row per key, and the cells a load writes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +48,9 @@ def start_keys(spark: SparkSession, data_dir: str, table_name: str) -> list[byte
     return start_keys_from(read_table(spark, data_dir, "region_splits"), table_name)
 
 
-def with_key_hash(profiles: DataFrame, out: str = "key_hash") -> DataFrame:
-    """Add the 32-bit hash of the composite key text ID + ADDRESS + ZIP."""
-    return profiles.withColumn(out, string_hash(key_text(*HASHED_KEY_PARTS)))
+def with_key_hash(rows: DataFrame, out: str = "key_hash", key_parts: Sequence[str] = HASHED_KEY_PARTS) -> DataFrame:
+    """Add the 32-bit hash of the composite key text, by default ID + ADDRESS + ZIP."""
+    return rows.withColumn(out, string_hash(key_text(*key_parts)))
 
 
 def distinct_hashed_keys(profiles: DataFrame) -> DataFrame:
@@ -57,14 +59,15 @@ def distinct_hashed_keys(profiles: DataFrame) -> DataFrame:
     return hashes.select("key_hash", uint32_bytes("key_hash").alias("rowkey"))
 
 
-def hashed_rows(profiles: DataFrame) -> DataFrame:
-    """One source row per hashed key: the greatest by its 33 values (NULL lowest).
+def hashed_rows(
+    profiles: DataFrame, key_parts: Sequence[str] = HASHED_KEY_PARTS, columns: Sequence[str] = GUEST_COLUMNS
+) -> DataFrame:
+    """One source row per hashed key: the greatest by its values in column order (NULL lowest).
 
     Rows sharing a key are repeats, registrations of one guest, or hash collisions; a
-    hashed-key load keeps one of them. Output: key_hash, the 33 columns.
+    hashed-key load keeps one of them. Output: key_hash and the columns.
     """
-    keyed = with_key_hash(profiles)
-    return greatest_per_key(keyed, ["key_hash"], GUEST_COLUMNS)
+    return greatest_per_key(with_key_hash(profiles, key_parts=key_parts), ["key_hash"], columns)
 
 
 def hashed_cells(
@@ -88,13 +91,15 @@ def hashed_cells(
     return rows_to_cells(keyed, "rowkey", GUEST_COLUMNS, family, carry=["region", "bucket"])
 
 
-def hashed_key_rows(rows: DataFrame, start_keys_list: list[bytes], files_per_region: int) -> DataFrame:
+def hashed_key_rows(
+    rows: DataFrame, start_keys_list: list[bytes], files_per_region: int, columns: Sequence[str] = GUEST_COLUMNS
+) -> DataFrame:
     """Kept hashed rows with rowkey, region and bucket, blank values emptied."""
     f = files_per_region_bound(files_per_region)
     return rows.select(
         uint32_bytes("key_hash").alias("rowkey"),
         bucket_of_uint32_key("key_hash", f).alias("bucket"),
-        *[blank_to_empty(c).alias(c) for c in GUEST_COLUMNS],
+        *[blank_to_empty(F.col(c).cast("string")).alias(c) for c in columns],
     ).transform(lambda df: add_region(df, start_keys_list))
 
 
@@ -105,13 +110,15 @@ def stage_hashed(
     files_per_region: int,
     family: str = HASHED_FAMILY,
     observation=None,
+    key_parts: Sequence[str] = HASHED_KEY_PARTS,
+    columns: Sequence[str] = GUEST_COLUMNS,
 ) -> str:
     """Stage the cells of a hashed-key load (one row per key, blanks emptied)."""
-    rows = hashed_rows(profiles)
+    rows = hashed_rows(profiles, key_parts, columns)
     if observation is not None:
         rows = rows.observe(observation, F.count(F.lit(1)).alias("keys"))
-    keyed = hashed_key_rows(rows, start_keys_list, files_per_region)
-    return stage_rows(keyed, path, start_keys_list, files_per_region, GUEST_COLUMNS, family)
+    keyed = hashed_key_rows(rows, start_keys_list, files_per_region, columns)
+    return stage_rows(keyed, path, start_keys_list, files_per_region, columns, family)
 
 
 def stage_natural(
@@ -121,10 +128,11 @@ def stage_natural(
     files_per_region: int,
     family: str = DEFAULT_FAMILY,
     columns: list[str] | None = None,
+    key: str = GUEST_KEY,
 ) -> str:
-    """Stage the cells of rows keyed by the UTF-8 bytes of ID (one row per ID)."""
-    cols = columns or [c for c in GUEST_COLUMNS if c in rows.columns]
-    keyed = rows.select(natural_rowkey(GUEST_KEY).alias("rowkey"), *cols)
+    """Stage the cells of rows keyed by the bytes of one column (one row per key)."""
+    cols = columns or rows.columns
+    keyed = rows.select(natural_rowkey(key, rows.schema[key].dataType).alias("rowkey"), *cols)
     return stage_rows(keyed, path, start_keys_list, files_per_region, cols, family)
 
 

@@ -8,12 +8,15 @@ over the source is needed for them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keycell.columns import GUEST_COLUMNS, GUEST_KEY, DEFAULT_FAMILY
+from keycell.columns import DEFAULT_FAMILY, GUEST_COLUMNS, GUEST_KEY, HASHED_KEY_PARTS
 from keycell.operators.changes import apply_changes, rejected_changes
 from keycell.operators.dedupe import greatest_per_key
 from keycell.operators.layout import auto_files_per_region
@@ -24,7 +27,7 @@ from keycell.tables import catalog
 from keycell.tables import cells as cell_tables
 from keycell.tables import keyed
 from keycell.tables import sequences as seq_tables
-from keycell.tables.storage import run_folder
+from keycell.tables.storage import checkpoint_root, run_folder
 
 
 @dataclass
@@ -46,6 +49,11 @@ def _observed(obs: Observation) -> dict:
         return {}
 
 
+def _without_key(*key: str) -> Column:
+    """Whether a key column is NULL or an empty string."""
+    return reduce(or_, [F.coalesce(F.col(k).cast("string"), F.lit("")) == "" for k in key])
+
+
 def quarantine(df: DataFrame, path: str) -> str:
     """Write rows that must not be loaded, with their reason, to their own folder."""
     df.write.mode("errorifexists").parquet(path)
@@ -55,14 +63,14 @@ def quarantine(df: DataFrame, path: str) -> str:
 # ---------------------------------------------------------------- keyed loads
 
 def upsert_source_rows(
-    spark: SparkSession, source: DataFrame, target: str, order_by=None, key: str = GUEST_KEY
+    spark: SparkSession, source: DataFrame, target: str, order_by=None
 ) -> LoadReport:
-    """Upsert source rows into a keyed table by key; rows with NULL or empty key quarantined.
+    """Upsert rows into a keyed table; rows with NULL or empty in a key column are quarantined.
 
     Per key the source row greatest by ``order_by`` (default: its values in source order)
     replaces all columns it supplies; an empty string is stored as NULL.
     """
-    bad = F.col(key).isNull() | (F.col(key) == F.lit(""))
+    bad = _without_key(*keyed.key_columns(spark, target))
     qpath = quarantine(
         source.filter(bad).withColumn("reason", F.lit("null_id")), run_folder(spark, "quarantine")
     )
@@ -73,9 +81,22 @@ def upsert_source_rows(
     return LoadReport(target, True, _observed(obs), quarantine_path=qpath)
 
 
-def load_table_to_keyed(spark: SparkSession, source_table: str, target: str) -> LoadReport:
-    """Catalog table (ORC, RCFile, Parquet) -> keyed table, by upsert on ID."""
-    source = spark.table(source_table).select(*GUEST_COLUMNS)
+def load_table_to_keyed(
+    spark: SparkSession, source_table: str, target: str, columns: Sequence[str] | None = None
+) -> LoadReport:
+    """Catalog table (ORC, RCFile, Parquet) -> keyed table, by upsert on the target's key.
+
+    ``columns`` (default: all) are loaded, and compared in this order to choose one row per key.
+    """
+    source = spark.table(source_table)
+    return upsert_source_rows(spark, source.select(*columns) if columns else source, target)
+
+
+def load_new_keyed_table(
+    spark: SparkSession, source: DataFrame, target: str, key: Sequence[str], root: str | None = None
+) -> LoadReport:
+    """Rows of any table -> keyed table with the same columns and types, created if absent."""
+    keyed.create_keyed_table(spark, target, source.schema, key, root or checkpoint_root(spark))
     return upsert_source_rows(spark, source, target)
 
 
@@ -136,32 +157,34 @@ def load_cells_natural(
     files_per_region: int | None = None,
     family: str = DEFAULT_FAMILY,
     root: str | None = None,
+    key: str = GUEST_KEY,
 ) -> LoadReport:
-    """Wide rows -> cells keyed by the UTF-8 bytes of ID -> staged files -> cell table.
+    """Wide rows -> cells keyed by the bytes of ``key`` -> staged files -> cell table.
 
-    Creates the table (declaring ``family`` and the start keys) if absent. Rows with NULL or
-    empty ID are quarantined; one row per ID is kept (the greatest by its values) and the
-    number of rows dropped as repeated keys is reported. Cells are staged afresh in a new
-    folder per run, sorted per region bucket, and loaded only when ``save`` is set.
+    Creates the table (declaring ``family`` and the start keys) if absent. Every column of
+    ``source`` becomes a cell. Rows with NULL or empty key are quarantined; one row per key is
+    kept (the greatest by its values in column order). Cells are staged afresh in a new folder
+    of the table per run, sorted per region bucket, and loaded only when ``save`` is set. The
+    counts are taken from the files, so they are there for loads without a single row too.
     """
     cell_tables.create_cell_table(spark, table, [family], start_keys, root)
     if files_per_region is None:
         files_per_region = auto_files_per_region(spark, len(start_keys))
-    bad = F.col(GUEST_KEY).isNull() | (F.col(GUEST_KEY) == F.lit(""))
+    bad = _without_key(key)
     qpath = quarantine(
         source.filter(bad).withColumn("reason", F.lit("empty_key")), run_folder(spark, "quarantine")
     )
-    valid = source.filter(~bad)
-    others = [c for c in GUEST_COLUMNS if c != GUEST_KEY]
-    rows = greatest_per_key(valid, [GUEST_KEY], others, count_as="__rows")
-    obs = Observation("natural_load")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("keys"), F.sum("__rows").alias("rows"))
+    rows = greatest_per_key(source.filter(~bad), [key]).select(*source.columns)
     staged = stage_natural(
-        rows.select(*GUEST_COLUMNS), run_folder(spark, "staged"), start_keys, files_per_region, family
+        rows, catalog.new_version_folder(spark, table), start_keys, files_per_region, family, key=key
     )
-    counts = _observed(obs)
-    if counts:
-        counts["dropped_repeated_keys"] = counts["rows"] - counts["keys"]
+    read, quarantined = source.count(), spark.read.parquet(qpath).count()
+    cells = spark.read.parquet(staged).count()
+    keys = cells // len(source.columns)
+    counts = {
+        "rows_read": read, "quarantined": quarantined, "rows": read - quarantined, "keys": keys,
+        "dropped_repeated_keys": read - quarantined - keys, "cells": cells,
+    }
     loaded = cell_tables.bulk_load(spark, table, staged, save)
     return LoadReport(table, loaded, counts, staged, qpath)
 
@@ -175,10 +198,11 @@ def load_cells_hashed(
     files_per_region: int | None = None,
     family: str = HASHED_FAMILY,
     root: str | None = None,
+    key_parts: Sequence[str] = HASHED_KEY_PARTS,
 ) -> LoadReport:
-    """Wide rows -> cells under the hashed ID+ADDRESS+ZIP key, blanks emptied -> cell table.
+    """Wide rows -> cells under the hash of the key parts, blanks emptied -> cell table.
 
-    Rows sharing a hashed key keep one (the greatest by its values); the number dropped as
+    Every column of ``source`` becomes a cell. Rows sharing a hashed key keep one (the greatest by its values); the number dropped as
     colliding or repeated keys is reported. Cells of a family the table does not declare are
     refused before anything is loaded.
     """
@@ -189,7 +213,8 @@ def load_cells_hashed(
     kept = Observation("hashed_keys")
     counted = source.observe(read, F.count(F.lit(1)).alias("rows"))
     staged = stage_hashed(
-        counted, run_folder(spark, "staged"), start_keys, files_per_region, family, observation=kept
+        counted, catalog.new_version_folder(spark, table), start_keys, files_per_region, family,
+        observation=kept, key_parts=key_parts, columns=source.columns,
     )
     counts = {**_observed(read), **_observed(kept)}
     if "rows" in counts and "keys" in counts:
@@ -198,6 +223,16 @@ def load_cells_hashed(
     return LoadReport(table, loaded, counts, staged)
 
 
+def log_cell_load(spark: SparkSession, log: str, source: str, report: LoadReport) -> None:
+    """Add a natural-key load's counts to the catalog table ``log``, which is created if absent."""
+    c = report.counts
+    row = (source, c["rows_read"], c["quarantined"], c["dropped_repeated_keys"], c["keys"], c["cells"])
+    spark.createDataFrame(
+        [row], "source_table STRING, rows_read BIGINT, quarantined BIGINT, repeated_keys BIGINT, "
+        "rows_loaded BIGINT, cells_loaded BIGINT",
+    ).write.mode("append").saveAsTable(log)
+
+
 # ---------------------------------------------------------------- sequences
 
 def resume_sequence(
@@ -256,9 +291,6 @@ def surrogate_keys_from_changes(
     return keys.select(key, "first_change_id", out)
 
 
-KEY_MAP_DDL = "ID STRING NOT NULL, first_change_id BIGINT, guest_key BIGINT"
-
-
 def create_key_map(spark: SparkSession, name: str, root: str, key: str = GUEST_KEY) -> bool:
     """A keyed table mapping IDs to the surrogate keys handed out for them."""
     from pyspark.sql import types as T

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keycell.columns import GUEST_COLUMNS, GUEST_KEY, GUEST_KEYED_COLUMNS, HASHED_KEY_PARTS
@@ -25,6 +25,7 @@ from keycell.plans.guests import (
     distinct_hashed_keys,
     guest_master,
     guest_profiles,
+    hashed_rows,
     natural_cells,
     stage_hashed,
     stage_natural,
@@ -389,6 +390,24 @@ def bucket_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def region_file_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value bytes of each region bucket against their mean, for several numbers of files a region."""
+    rows = hashed_rows(guest_profiles(spark, data_dir))
+    size = sum((F.octet_length(blank_to_empty_expr(c)).cast("bigint") for c in GUEST_COLUMNS), F.lit(0))
+    keys = rows.select("key_hash", uint32_bytes("key_hash").alias("rowkey"), size.alias("size"))
+    choices = F.array(*[
+        F.struct(F.lit(f).alias("files_per_region"), layout.bucket_of_uint32_key("key_hash", f).alias("bucket"))
+        for f in (1, 2, 4, 8)
+    ])
+    files = (
+        layout.add_region(keys, start_keys(spark, data_dir, "guest_hashed"))
+        .select("region", "size", F.inline(choices))
+        .groupBy("files_per_region", "region", "bucket").agg(F.sum("size").alias("value_bytes"))
+    )
+    mean = F.avg("value_bytes").over(Window.partitionBy("files_per_region"))
+    return files.withColumn("ratio", F.try_divide("value_bytes", mean))
+
+
 def stage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the keyed table staged as one sorted file per region bucket, read back."""
     sk = start_keys(spark, data_dir, NATURAL)
@@ -498,7 +517,8 @@ def _start_rank(region, regions) -> int:
 def keyed_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change-log entries that cannot be applied, with the reason."""
     changes = read_table(spark, data_dir, "keyed_changes")
-    return change_ops.rejected_changes(changes, guest_master(spark, data_dir).columns)
+    rejected = change_ops.rejected_changes(changes, guest_master(spark, data_dir).columns)
+    return rejected.select("change_id", "batch_id", GUEST_KEY, "reason")
 
 
 def keyed_changes_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycell.tables.storage import (
+    list_folders,
     make_dirs,
+    path_exists,
     quote_ident,
     read_text,
+    remove_own_folder,
     run_folder,
     sql_string,
     write_text,
@@ -19,6 +22,7 @@ from keycell.tables.storage import (
 
 PROP_KIND = "keycell.kind"
 PROP_ROOT = "keycell.root"
+KEPT_VERSIONS = 3  # that cleaning up leaves to running readers
 PROGRESS = "_streams.json"  # in a version folder; readers of tables skip names with an underscore
 
 
@@ -116,11 +120,7 @@ def write_new_version(
     they are written as they are; ``cluster`` shuffles other contents (an initial load) on the
     bucket columns first so that each bucket is one file.
     """
-    props = table_properties(spark, name)
-    table_root = props[PROP_ROOT]
-    current = table_location(spark, name)
-    nxt = version_of(current) + 1
-    folder = run_folder(spark, f"v{nxt:06d}", table_root)
+    folder = new_version_folder(spark, name)
     # Values that do not fit the table's types fail here, before the table is switched.
     rows = contents.select(*[
         F.col(quote_ident(f.name)).cast(f.dataType).alias(f.name) if contents.schema[f.name].dataType != f.dataType
@@ -129,7 +129,7 @@ def write_new_version(
     ])
     spec = bucket_spec(spark, name)
     if spec is None:
-        rows.write.mode("errorifexists").parquet(folder)
+        rows.write.option("maxRecordsPerFile", 0).mode("errorifexists").parquet(folder)
     else:
         # A bucketed version is written through a catalog entry of its own (bucketed files
         # need the table writer), which is dropped again; its files stay in the folder.
@@ -142,9 +142,60 @@ def write_new_version(
             .option("path", folder).mode("errorifexists").saveAsTable(staging)
         )
         spark.sql(f"DROP TABLE {quote_ident(staging)}")
+    switch_to(spark, name, folder, progress)
+    return folder
+
+
+def new_version_folder(spark: SparkSession, name: str) -> str:
+    """A folder, not yet created, for the table's next version."""
+    following = version_of(table_location(spark, name)) + 1
+    return run_folder(spark, f"v{following:06d}", table_properties(spark, name)[PROP_ROOT])
+
+
+def switch_to(spark: SparkSession, name: str, folder: str, progress: dict[str, dict] | None = None) -> None:
+    """Make a completely written version folder the table's contents.
+
+    The progress of streams is written last, so its file also marks a version as complete.
+    """
     carried = {**stream_progress(spark, name), **(progress or {})}
-    if carried:
-        write_text(spark, f"{folder}/{PROGRESS}", json.dumps(carried))
+    write_text(spark, f"{folder}/{PROGRESS}", json.dumps(carried))
     spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {sql_string(folder)}")
     spark.catalog.refreshTable(name)
-    return folder
+
+
+def version_folders(spark: SparkSession, name: str) -> list[str]:
+    """Folders of the table's complete versions that are still stored, oldest first."""
+    root = table_properties(spark, name)[PROP_ROOT]
+    found = [f"{root}/{folder}" for folder in list_folders(spark, root) if version_of(folder)]
+    return sorted((f for f in found if path_exists(spark, f"{f}/{PROGRESS}")), key=version_of)
+
+
+def table_versions(spark: SparkSession, name: str) -> DataFrame:
+    """``version``, ``row_count``, ``is_current`` and ``path`` of each stored version.
+
+    Rows are counted in the version's own files. The empty table as created is no version.
+    """
+    current = version_of(table_location(spark, name))
+    folders = version_folders(spark, name)
+    listed = spark.createDataFrame(
+        [(version_of(f), version_of(f) == current, f) for f in folders], "version BIGINT, is_current BOOLEAN, path STRING"
+    )
+    if not folders:
+        return listed.select("version", F.lit(0).cast("bigint").alias("row_count"), "is_current", "path")
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d{6})-[0-9a-f]+/[^/]*$", 1).cast("bigint")
+    counts = (
+        spark.read.schema(spark.table(name).schema).parquet(*folders)
+        .groupBy(number.alias("version")).agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    return listed.join(counts, "version", "left").select(
+        "version", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "is_current", "path"
+    )
+
+
+def remove_old_versions(spark: SparkSession, name: str, keep: int = KEPT_VERSIONS) -> list[str]:
+    """Delete all but the last ``keep`` versions, as far as this run wrote them.
+
+    The versions kept serve readers that began before the last writes. Returns the folders deleted.
+    """
+    old = version_folders(spark, name)[: -max(1, keep)]
+    return [folder for folder in old if remove_own_folder(spark, folder)]

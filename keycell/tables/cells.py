@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycell.columns import CELL_COLUMNS
+from keycell.operators.layout import auto_files_per_region, partition_by_bucket
 from keycell.tables import catalog
-from keycell.tables.storage import quote_ident, run_folder, sql_string
+from keycell.tables.storage import run_folder
 
 PROP_FAMILIES = "keycell.families"
-PROP_START_KEYS = "keycell.start_keys"
 PROP_LAYOUT = "keycell.layout"
 KIND = "cells"
 CELL_DDL = "rowkey BINARY, family STRING, qualifier STRING, value BINARY"
@@ -67,12 +67,7 @@ def declared_families(spark: SparkSession, name: str) -> list[str]:
 def declared_splits(spark: SparkSession, name: str) -> DataFrame:
     """The table's regions as ``(region_no, start_key)``."""
     props = catalog.table_properties(spark, name)
-    if PROP_LAYOUT in props:
-        return spark.read.parquet(props[PROP_LAYOUT])
-    keys = [bytes.fromhex(h) for h in props.get(PROP_START_KEYS, "").split(",")]
-    return spark.createDataFrame(
-        [(i, bytearray(k)) for i, k in enumerate(keys)], "region_no INT, start_key BINARY"
-    )
+    return spark.read.parquet(props[PROP_LAYOUT])
 
 
 def declared_start_keys(spark: SparkSession, name: str) -> list[bytes]:
@@ -97,10 +92,28 @@ def undeclared_families(spark: SparkSession, name: str, cells: DataFrame) -> lis
     return [r["family"] for r in bad.collect()]
 
 
-def merge_cells(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Stored cells with staged cells replacing those at the same coordinate."""
-    keep = stored.join(staged.select(*COORDINATE), COORDINATE, "left_anti")
-    return keep.select(*CELL_COLUMNS).unionByName(staged.select(*CELL_COLUMNS))
+def _by_region_bucket(spark: SparkSession, name: str, *tables: DataFrame) -> list[DataFrame]:
+    """Tables with a ``rowkey``, each shuffled so that a task holds one region bucket of ``name``.
+
+    The added column ``slot`` tells the buckets apart; Spark knows the tables to be partitioned by
+    it, so joins and aggregations that include it need no further shuffle.
+    """
+    start_keys = declared_start_keys(spark, name)
+    files = auto_files_per_region(spark, len(start_keys))
+    return [partition_by_bucket(table, start_keys, files) for table in tables]
+
+
+def merged_cells(spark: SparkSession, name: str, cells: DataFrame) -> DataFrame:
+    """The table's cells with ``cells`` replacing those at the same coordinates.
+
+    Stored cells are shuffled once, and the result is laid out like a load: one region bucket per
+    task, sorted by coordinate.
+    """
+    stored = spark.table(name).select(*CELL_COLUMNS, F.lit(0).alias("newer"))
+    both = stored.unionByName(cells.select(*CELL_COLUMNS, F.lit(1).alias("newer")))
+    [placed] = _by_region_bucket(spark, name, both)
+    latest = placed.groupBy("slot", *COORDINATE).agg(F.max(F.struct("newer", "value")).alias("last"))
+    return latest.select(*COORDINATE, F.col("last.value").alias("value")).sortWithinPartitions(*COORDINATE)
 
 
 def is_empty(spark: SparkSession, name: str) -> bool:
@@ -112,9 +125,9 @@ def bulk_load(spark: SparkSession, name: str, staged_path: str, save: bool = Tru
 
     Nothing happens unless ``save`` is set. Families are checked first; an undeclared family
     fails the load with the table unchanged. An empty table is switched to the staged folder
-    itself (no copy); a non-empty one gets the merge of its cells and the staged cells, staged
-    cells winning at equal coordinates. Loading the same staged files twice gives the same
-    table.
+    itself if that is a version folder of the table (``catalog.new_version_folder``); otherwise
+    its cells and the staged ones are merged into a new version, staged cells winning at equal
+    coordinates. Loading the same staged files twice gives the same table.
     """
     staged = spark.read.parquet(staged_path).select(*CELL_COLUMNS)
     bad = undeclared_families(spark, name, staged)
@@ -122,19 +135,20 @@ def bulk_load(spark: SparkSession, name: str, staged_path: str, save: bool = Tru
         raise ValueError(f"{name} does not declare families {bad}")
     if not save:
         return False
-    if is_empty(spark, name):
-        spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {sql_string(staged_path)}")
-        spark.catalog.refreshTable(name)
-        return True
-    catalog.write_new_version(spark, name, merge_cells(spark.table(name), staged))
+    root = catalog.table_properties(spark, name)[catalog.PROP_ROOT]
+    if staged_path.startswith(f"{root}/v") and is_empty(spark, name):
+        catalog.switch_to(spark, name, staged_path)
+    else:
+        catalog.write_new_version(spark, name, merged_cells(spark, name, staged))
     return True
 
 
 def delete_rows(spark: SparkSession, name: str, rowkeys: DataFrame) -> str:
     """Delete every cell, of every family and qualifier, of the given row keys."""
-    keys = rowkeys.select(F.col(rowkeys.columns[0]).alias("rowkey")).distinct()
-    remaining = spark.table(name).join(keys, "rowkey", "left_anti")
-    return catalog.write_new_version(spark, name, remaining)
+    keys = rowkeys.select(F.col(rowkeys.columns[0]).alias("rowkey")).filter("rowkey IS NOT NULL").distinct()
+    stored, gone = _by_region_bucket(spark, name, spark.table(name), keys)
+    remaining = stored.join(gone, ["slot", "rowkey"], "left_anti").select(*CELL_COLUMNS)
+    return catalog.write_new_version(spark, name, remaining.sortWithinPartitions(*COORDINATE))
 
 
 def scan_range(cells: DataFrame, start: bytes, stop: bytes = b"") -> DataFrame:

@@ -19,6 +19,8 @@ Upsert rules:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,14 +161,31 @@ def upsert_rows(
     key = key_columns(spark, name)
     target = spark.table(name)
     winners, supplied = prepare_batch(target.columns, key, batch, order_by)
-    checked = winners.withColumn(
-        key[0],
-        F.when(
-            F.greatest(*[F.col(k).isNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNull(),
-            F.raise_error(F.lit("NULL key in upsert batch")),
-        ).otherwise(F.col(key[0])),
-    )
-    return catalog.write_new_version(spark, name, merge_rows(target, checked, key, supplied))
+    return catalog.write_new_version(spark, name, merge_rows(target, _without_null_keys(winners, key), key, supplied))
+
+
+def _without_null_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows; a NULL in a key column fails the query.
+
+    A filter keeps the key columns as they are, so rows already grouped by key stay so.
+    """
+    null = reduce(or_, [F.col(quote_ident(k)).isNull() for k in key])
+    return rows.filter(F.when(null, F.raise_error(F.lit("NULL key")).cast("boolean")).otherwise(True))
+
+
+def keep_greatest(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Next contents of a keyed table in which each key has its greatest row so far.
+
+    Rows of the table and of ``batch`` (same columns, any number per key, no NULL keys) are
+    compared by ``order`` and then by their other columns. Rows that arrive late or again change
+    nothing, so a repeated batch does no harm.
+    """
+    rest = [*order, *[c for c in target.columns if c not in {*key, *order}]]
+    best = greatest_per_key(batch, key, rest)
+    new = best.select(*key, F.struct(*rest).alias("new"))
+    old = target.select(*key, F.struct(*rest).alias("old"))
+    joined = old.join(new, list(key), "full_outer").select(*key, F.greatest("old", "new").alias("row"))
+    return joined.select(*[F.col(c) if c in key else F.col("row").getField(c).alias(c) for c in target.columns])
 
 
 def upsert_values(spark: SparkSession, name: str, tuples: DataFrame) -> str:
@@ -198,13 +217,9 @@ def drop_table(spark: SparkSession, name: str) -> bool:
     if not catalog.table_exists(spark, name):
         return False
     props = catalog.table_properties(spark, name)
-    root = props.get(catalog.PROP_ROOT)
-    # A bulk load can point a table at its staging folder, outside the table's own folder.
-    location = catalog.table_location(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
-    for folder in (root, location):
-        if folder:
-            remove_own_folder(spark, folder)
+    if catalog.PROP_ROOT in props:
+        remove_own_folder(spark, props[catalog.PROP_ROOT])
     return True
 
 
@@ -215,8 +230,4 @@ def replace_contents(spark: SparkSession, name: str, rows: DataFrame) -> str:
     """
     key = key_columns(spark, name)
     cols = spark.table(name).columns
-    null_key = F.greatest(*[F.col(k).isNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNull()
-    checked = rows.select(*cols).withColumn(
-        key[0], F.when(null_key, F.raise_error(F.lit("NULL key"))).otherwise(F.col(key[0]))
-    )
-    return catalog.write_new_version(spark, name, checked, cluster=True)
+    return catalog.write_new_version(spark, name, _without_null_keys(rows.select(*cols), key), cluster=True)

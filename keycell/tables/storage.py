@@ -113,6 +113,12 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(names)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a folder."""
+    fs, jpath = _fs_and_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
 def quote_ident(name: str) -> str:
     """Quote a (possibly qualified) table or column name for SQL text."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

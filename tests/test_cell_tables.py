@@ -98,11 +98,9 @@ def test_drop_removes_the_data_folder(spark):
 
 
 def test_drop_after_bulk_load_removes_staged_data(spark, scratch):
-    from keycell.tables.storage import run_folder
-
     t = _name()
     cell_tables.create_cell_table(spark, t, ["info"], STARTS, checkpoint_root(spark))
-    staged = run_folder(spark, "staged")
+    staged = catalog.new_version_folder(spark, t)
     stage_natural(guest_master(spark, data_dir("odd")), staged, STARTS, 2, "info", GUEST_KEYED_COLUMNS)
     cell_tables.bulk_load(spark, t, staged, save=True)
     local = staged[5:] if staged.startswith("file:") else staged

@@ -126,7 +126,9 @@ def test_sequence_expression_matches_spec(spark):
         assert [r[0] for r in df.collect()] == [spec.value_at(i) for i in range(40)]
 
 
-def test_bucketed_table_merges_without_shuffling_the_table(spark):
+def test_bucketed_table_merges_without_shuffling_the_table(spark, monkeypatch):
+    from keycell.tables import catalog
+
     root = checkpoint_root(spark)
     t = _name()
     schema = spark.createDataFrame([], "ID STRING, A STRING").schema
@@ -135,17 +137,17 @@ def test_bucketed_table_merges_without_shuffling_the_table(spark):
         spark, t, spark.createDataFrame([(str(i), "a") for i in range(100)], "ID string, A string")
     )
     batch = spark.createDataFrame([("5", "b"), ("500", "c")], "id string, a string")
-    stored, supplied = keyed.prepare_batch(spark.table(t).columns, ["ID"], batch)
-    merged = keyed.merge_rows(spark.table(t), stored, ["ID"], supplied)
-    plan = merged._jdf.queryExecution().executedPlan().toString()
+    written = []
+    write = catalog.write_new_version
+    monkeypatch.setattr(catalog, "write_new_version", lambda s, name, rows: (written.append(rows), write(s, name, rows))[1])
+    keyed.upsert_rows(spark, t, batch)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
-    keyed.upsert_rows(spark, t, batch)
     rows = dict(_rows(spark, t))
     assert len(rows) == 101 and rows["5"] == "b" and rows["500"] == "c"
     # The merged version is written one file per bucket, without shuffling it again.
     import os
-    from keycell.tables import catalog
 
     loc = catalog.table_location(spark, t)
     loc = loc[5:] if loc.startswith("file:") else loc
