@@ -17,6 +17,7 @@ from keycell.llm import (
     toxicity,
     warc,
 )
+from keycell.llm.shared import mark_listed
 from keycell.tables.storage import run_folder
 
 
@@ -107,9 +108,9 @@ def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled as good than like the whole corpus."""
-    good = _table(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct()
+    good = _table(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = docs.join(good.withColumn("target", F.lit(True)), "doc_id", "left")
+    marked = mark_listed(docs, good, "doc_id", "target")
     return language_model.cross_entropy_difference(marked).drop("target")
 
 

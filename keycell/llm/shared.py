@@ -44,6 +44,25 @@ def unpacked(names: list[str]) -> list[Column]:
     return [F.col("row").getField(c).alias(c) for c in names]
 
 
+def mark_listed(df: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the boolean column ``name``: whether the integer column ``key`` is in the table ``ids``.
+
+    The ids are packed into bit sets of 32,768 neighbouring ids each. Written as a table, their size
+    is known, and Spark sends them to the rows, which then stay where they are, as long as they
+    are small enough by its own limit; otherwise rows and bit sets meet by the number of the set.
+    NULL is never listed.
+    """
+    sets, _ = saved(
+        ids.filter(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(key).alias("id_set"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("id_bits")), "listed-ids",
+    )
+    place = F.bitmap_bit_position(df[key]).cast("int")
+    byte = F.conv(F.hex(F.substr("id_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, place.bitwiseAND(7)) == 1, F.lit(False))
+    joined = df.join(sets, F.bitmap_bucket_number(df[key]) == sets["id_set"], "left")
+    return joined.withColumn(name, listed).drop("id_set", "id_bits")
+
+
 def key_filter(keys: DataFrame, key: str) -> np.ndarray:
     """Bit array of ``FILTER_BITS`` bits with the bit of each 64-bit key set.
 
