@@ -3,6 +3,10 @@
 Both are bigram models over one vocabulary, with the same smoothing and counts brought to the same
 total, so that they differ only in what the texts say. A document's score is the mean difference
 of the two losses over its tokens: the lower, the more it reads like the target.
+
+A text's loss is a sum over its terms: each word, each word that another one follows, and each
+bigram. The models are a table with the two losses of every term. Frequent terms are sent to all
+tasks; the others, of which there may be any number, are joined to the texts' rare terms.
 """
 
 from __future__ import annotations
@@ -10,140 +14,175 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keycell.llm.shared import packed, saved, unpacked
+from keycell.llm.shared import discard, key_filter, may_contain, packed, saved, unpacked
 from keycell.llm.words import blocks, hash_words
 
 LEAST_COUNT = 3  # occurrences that a word or bigram needs to have an entry of its own
-# Entries have at least this share of all occurrences as well, so there are never more of them
-# than its inverse, however large the corpus: that bounds what is sent to every executor.
-WORD_SHARE = 1 / (1 << 18)
-BIGRAM_SHARE = 1 / (1 << 20)
 PRIOR = 50.0  # weight, in tokens, of the unigram model in the bigram model
+SENT_TERMS = 1 << 20  # most frequent terms that every task holds; scores don't depend on it
+STEPS = 8  # steps for each doubling of the count, when the least count of those is chosen
 
 
-def word_ids(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Places of word hashes in the sorted vocabulary; all other words share the place after it."""
-    if not len(vocabulary):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words, at, len(vocabulary))
-
-
-def bigrams(ids: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code of each token with the one before it, and which tokens have one in their text."""
-    follows = np.ones(len(ids), bool)
-    follows[starts[:-1][starts[:-1] < len(ids)]] = False
-    before = np.concatenate(([0], ids[:-1]))[: len(ids)]
-    return before * size + ids, follows
-
-
-class LossTable:
-    """Per-token losses of one model, from counts of words and of bigrams."""
+def followers(starts: np.ndarray) -> np.ndarray:
+    """Places of the words that have one before them in their text."""
+    follows = np.ones(starts[-1], bool)
+    follows[starts[:-1][starts[:-1] < starts[-1]]] = False
+    return np.flatnonzero(follows)
 
-    def __init__(self, words: np.ndarray, codes: np.ndarray, pairs: np.ndarray):
-        size = len(words)
-        share = (words + 1) / (words.sum() + size)
-        before, word = codes // size, codes % size
-        seen = np.bincount(before, weights=pairs, minlength=size)
-        self.word = -np.log(share).astype(np.float32)
-        self.unseen = -np.log(PRIOR / (seen + PRIOR)).astype(np.float32)
-        self.pair = -np.log((pairs + PRIOR * share[word]) / (seen[before] + PRIOR)).astype(np.float32)
 
-    def losses(self, ids: np.ndarray, follows: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-        loss = self.word[ids]
-        before = np.concatenate(([0], ids[:-1]))[: len(ids)]
-        loss = np.where(follows, loss + self.unseen[before], loss)
-        loss[known] = self.pair[at[known]]
-        return loss
+def bigram_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return before ^ (words << np.uint64(1))
 
 
-def _counts(docs: DataFrame, share: float, vocabulary: np.ndarray | None) -> pd.DataFrame:
-    """Words (or, given a vocabulary, bigrams of it) frequent enough, with target and total counts.
+def _counts(docs: DataFrame) -> DataFrame:
+    """Target and total counts of all words (``before`` is NULL) and of the bigrams with an entry.
 
     Every text is counted; each task adds up its own counts before the shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
-            keys, starts = hash_words(texts)
+            words, starts = hash_words(texts)
             target = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64), np.diff(starts))
-            if shared.value is not None:
-                keys, follows = bigrams(word_ids(keys, shared.value), starts, len(shared.value) + 1)
-                keys, target = keys[follows], target[follows]
-            found, place = np.unique(keys, return_inverse=True)
-            n_target = np.bincount(place, weights=target, minlength=len(found)).astype(np.int64)
-            n = np.bincount(place, minlength=len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(n_target), pa.array(n)], names=["key", "n_target", "n"]
-            )
+            second = followers(starts)
+            for keys, at in ((words, np.arange(len(words))), (bigram_keys(words[second - 1], words[second]), second)):
+                _, first, place, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                n_target = np.bincount(place, weights=target[at], minlength=len(n)).astype(np.int64)
+                single = np.full(len(n), at is not second)
+                before = words[at[first] - 1].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before, mask=single), pa.array(words[at[first]].view(np.int64)), pa.array(n_target), pa.array(n)],
+                    names=["before", "word", "n_target", "n"],
+                )
+
+    return (
+        docs.mapInArrow(count, "before bigint, word bigint, n_target bigint, n bigint")
+        .groupBy("before", "word").agg(F.sum("n_target").alias("n_target"), F.sum("n").alias("n"))
+        .filter(F.isnull("before") | (F.col("n") >= LEAST_COUNT))
+    )
 
-    counts, _ = saved(
-        docs.select("target", "text").mapInArrow(count, "key bigint, n_target bigint, n bigint")
-        .groupBy("key").agg(F.sum("n_target").alias("n_target"), F.sum("n").alias("n")), "ngram-counts",
+
+def _terms(counts: DataFrame) -> tuple[DataFrame, list[float]]:
+    """What each term adds to the losses of both models, and the loss of a word without entry.
+
+    With P(word | before) = (pairs + PRIOR * share) / (seen + PRIOR), a word adds the loss of its
+    share, a word before another one log(1 + seen / PRIOR), and a known bigram
+    -log(1 + pairs / (PRIOR * share)). Words are given relative to one without entry.
+    """
+    words = counts.filter("before IS NULL")
+    pairs = counts.filter("before IS NOT NULL")
+    entry = F.col("n") >= LEAST_COUNT
+    total = words.agg(
+        F.count_if(entry).alias("size"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_target", "n")],
+        *[F.coalesce(F.sum(F.when(~entry, F.col(c))), F.lit(0)).alias(f"rare_{c}") for c in ("n_target", "n")],
+    ).first()
+    both = total["n_target"] and total["n"]
+    scales = {"n_target": 1.0, "n": total["n_target"] / total["n"] if both else 1.0}  # both models weigh as much as the target
+    names = {"n_target": "target", "n": "background"}
+    rest = {c: (total[f"rare_{c}"] * s + 1) / (total[c] * s + total["size"] + 1) for c, s in scales.items()}
+
+    def share(c: str) -> Column:
+        return (F.col(c) * scales[c] + 1) / (total[c] * scales[c] + total["size"] + 1)
+
+    shares = words.filter(entry).select("word", "n", *[share(c).alias(names[c]) for c in scales])
+    single = shares.select(F.col("word").alias("key"), "n", *[(-F.log(F.col(names[c]) / rest[c])).alias(names[c]) for c in scales])
+    seen = pairs.groupBy("before").agg(*[F.sum(c).alias(c) for c in scales])
+    first = seen.select(
+        F.bitwise_not("before").alias("key"), "n", *[F.log1p(F.col(c) * scales[c] / PRIOR).alias(names[c]) for c in scales]
+    )
+    known = pairs.join(shares.drop("n"), "word").select(
+        F.col("before").bitwiseXOR(F.shiftleft("word", 1)).alias("key"), "n",
+        *[(-F.log1p(F.col(c) * scales[c] / (PRIOR * F.col(names[c])))).alias(names[c]) for c in scales],
     )
-    total = counts.agg(F.sum("n_target").alias("n_target"), F.sum("n").alias("n")).first()
-    least = max(LEAST_COUNT, (total["n"] or 0) * share)
-    kept = counts.filter(F.col("n") >= least).toPandas()
-    kept.attrs["total"] = (total["n_target"] or 0, total["n"] or 0)
-    return kept
+    return single.unionByName(first).unionByName(known), [-float(np.log(rest[c])) for c in scales]
+
+
+def _least_sent(terms: DataFrame) -> int:
+    """Least count of a term so that no more than SENT_TERMS terms have it."""
+    step = F.floor(F.log2("n") * STEPS).alias("step")
+    sizes = sorted(terms.groupBy(step).count().collect(), reverse=True)
+    room, least = SENT_TERMS, None
+    for step, size in sizes:
+        room -= size
+        if room < 0:
+            break
+        least = step
+    return int(np.ceil(2 ** (least / STEPS) - 1e-6)) if least is not None else 1 << 62
 
 
 def cross_entropy_difference(docs: DataFrame, target: str = "target", text: str = "text") -> DataFrame:
     """Replace the text by ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     The target model learns from all rows whose column ``target`` is true, the background model
-    from all rows. Losses are means per word in nats; ``score`` is the mean of their differences,
-    target minus background. Texts without words (NULL, empty, blank) have NULL losses and scores.
-    NULL in ``target`` counts as false; repeated rows count as often as they occur. With no target
-    row at all the target model knows nothing and is uniform. Existing columns of these names are
-    replaced.
+    from all rows. Every word and bigram that occurs LEAST_COUNT times has an entry, however many
+    there are; rarer words share one, and rarer bigrams back off to their words. Losses are means
+    per word in nats; ``score`` is the mean of their differences, target minus background. Texts
+    without words (NULL, empty, blank) have NULL losses and scores. NULL in ``target`` counts as
+    false; repeated rows count as often as they occur. With no target row at all the target model
+    knows nothing and is uniform. Existing columns of these names are replaced.
     """
+    spark = docs.sparkSession
     row, others = packed(docs, text, "n_tokens", "target_loss", "background_loss", "score")
-    source, _ = saved(
-        docs.select(row, F.coalesce(docs[target], F.lit(False)).alias("target"), docs[text].alias("text")), "model-texts"
+    marked = docs.select(F.coalesce(docs[target], F.lit(False)).alias("target"), docs[text].alias("text"))
+    counts, counts_path = saved(_counts(marked), "ngram-counts")
+    terms, unknown = _terms(counts)
+    terms, _ = saved(terms, "model-terms")
+    discard(spark, counts_path)
+    least = _least_sent(terms)
+    sent = terms.filter(F.col("n") >= least).drop("n").toArrow().sort_by("key")
+    joined = terms.filter(F.col("n") < least).drop("n")
+    shared = spark.sparkContext.broadcast(
+        (sent["key"].to_numpy(), [sent[c].to_numpy() for c in ("target", "background")], key_filter(joined, "key"))
     )
-    words = _counts(source, WORD_SHARE, None)
-    hashes = words["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    vocabulary, size = hashes[order], len(hashes) + 1
-    pairs = _counts(source, BIGRAM_SHARE, vocabulary).sort_values("key")
-    codes = pairs["key"].to_numpy(np.int64)
-
-    n_target, n_all = words.attrs["total"]
-    models = []
-    for column, total in (("n_target", n_target), ("n", n_all)):
-        own = words[column].to_numpy(float)[order]
-        scale = n_target / total if n_target and total else 1.0  # both models weigh as much as the target
-        models.append(LossTable(np.append(own, total - own.sum()) * scale, codes, pairs[column].to_numpy(float) * scale))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, codes, models))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, codes, models = shared.value
+        known, losses, bits = shared.value
         for batch, texts in blocks(batches, "text"):
-            keys, starts = hash_words(texts)
-            ids = word_ids(keys, vocabulary)
-            found, follows = bigrams(ids, starts, size)
-            at = np.minimum(np.searchsorted(codes, found), max(len(codes) - 1, 0))
-            known = follows & (codes[at] == found) if len(codes) else np.zeros(len(ids), bool)
-            lengths = np.diff(starts)
-            means = []
-            for model in models:
-                sums = np.concatenate(([0.0], np.cumsum(model.losses(ids, follows, at, known), dtype=float)))
-                means.append((sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(lengths, 1))
-            none = lengths == 0
-            columns = [pa.array(x, mask=none) for x in (*means, means[0] - means[1])]
+            words, starts = hash_words(texts)
+            lengths, second = np.diff(starts), followers(starts)
+            owner = np.repeat(np.arange(len(texts)), lengths)
+            sums = [lengths * loss for loss in unknown]
+            keys, owners = [], []
+            for key, own in (
+                (words, owner), (~words[second - 1], owner[second]), (bigram_keys(words[second - 1], words[second]), owner[second]),
+            ):
+                key = key.view(np.int64)
+                at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
+                found = known[at] == key if len(known) else np.zeros(len(key), bool)
+                for i in range(2):
+                    sums[i] = sums[i] + np.bincount(own[found], weights=losses[i][at[found]], minlength=len(texts))
+                left = np.flatnonzero(~found)
+                left = left[may_contain(bits, key[left])]
+                keys.append(key[left])
+                owners.append(own[left])
+            key, own = np.concatenate(keys), np.concatenate(owners)
+            order = np.lexsort((key, own))
+            key, own = key[order], own[order]
+            first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (own[1:] != own[:-1])))[: len(key)])
+            rare = pa.StructArray.from_arrays([pa.array(key[first]), pa.array(np.diff(first, append=len(key)))], names=["key", "n"])
+            offsets = pa.array(np.searchsorted(own[first], np.arange(len(texts) + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lengths), *columns],
-                names=["row", "n_tokens", "target_loss", "background_loss", "score"],
+                [batch.column(0), batch.column(1), pa.array(lengths), *map(pa.array, sums), pa.ListArray.from_arrays(offsets, rare)],
+                names=["row", "row_id", "n_tokens", "target", "background", "rare"],
             )
 
-    added = StructType.fromDDL("n_tokens bigint, target_loss double, background_loss double, score double")
-    scored = source.select("row", "text").mapInArrow(score, StructType([source.schema["row"], *added]))
-    return scored.select(*unpacked(others), *added.names)
+    added = StructType.fromDDL("n_tokens bigint, target double, background double, rare array<struct<key: bigint, n: bigint>>")
+    texts = docs.select(row, F.monotonically_increasing_id().alias("row_id"), docs[text].alias("text"))
+    partly, _ = saved(texts.mapInArrow(score, StructType([*texts.schema.fields[:-1], *added])), "frequent-terms")
+    rest = (
+        partly.select("row_id", F.inline("rare")).join(joined, "key").groupBy("row_id")
+        .agg(*[F.sum(F.col("n") * F.col(c)).alias(f"rare_{c}") for c in ("target", "background")])
+    )
+    means = [
+        F.when(F.col("n_tokens") > 0, (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))) / F.col("n_tokens")).alias(f"{c}_loss")
+        for c in ("target", "background")
+    ]
+    return (
+        partly.drop("rare").join(rest, "row_id", "left").select("row", "n_tokens", *means)
+        .select(*unpacked(others), "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
+    )
