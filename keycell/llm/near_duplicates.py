@@ -23,10 +23,11 @@ from keycell.llm.shared import discard, key_filter, may_contain, packed, saved,
 from keycell.llm.words import blocks, hash_words, shingle_sets
 
 SHINGLE = 5
-PATHS = 64  # sketch positions that tree nodes choose from
+PATHS = 128  # sketch positions, of two bytes each, that tree nodes choose from
 MARKS = 128  # sketch positions, of one byte each, that stand for the set in comparisons
 SLACK = 0.1  # three standard deviations of a sketch's similarity, and a little more
 NODE_ROWS = 2_000  # larger nodes branch again
+SHALLOW = 3  # levels that the first trees are counted for; sets in large nodes there get more trees
 DEEPEST = 12  # levels; what is still together then is alike enough to go on to the full sets
 CELL_SHINGLES = 1_500_000  # shingles that one confirming task compares at once
 
@@ -45,12 +46,26 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def trees_for(recall: float, similarity: float, depth: int = 3) -> int:
-    """Trees needed so that a pair of the given similarity meets at ``depth`` in one at least."""
-    together = 1.0
+def agreement(positions: int, similarity: float) -> np.ndarray:
+    """Chances that 0, 1, ... of so many sketch positions agree in a pair of that similarity."""
+    return np.array([math.comb(positions, k) * similarity**k * (1 - similarity) ** (positions - k) for k in range(positions + 1)])
+
+
+def trees_for(recall: float, similarity: float, depth: int = SHALLOW) -> int:
+    """Trees needed so that a pair of the given similarity meets at ``depth`` in one at least.
+
+    All trees choose from the same positions, so a pair that agrees in few of them is apart in many.
+    """
+    chances, agree = agreement(PATHS, similarity), np.arange(PATHS + 1) / PATHS
+    if chances[0] >= 1 - recall:
+        raise ValueError(f"no number of trees finds {recall:%} of the pairs")
+    together = np.ones(PATHS + 1)
     for _ in range(depth):
-        together = 1 - (1 - similarity * together) * (1 - (1 / similarity - 1) * similarity * together)
-    return math.ceil(math.log(1 - recall) / math.log(1 - together))
+        together = 1 - (1 - agree * together) * (1 - (1 / similarity - 1) * agree * together)
+    trees = 1
+    while chances @ (1 - together) ** trees > 1 - recall:
+        trees += 1
+    return trees
 
 
 def _branches(similarity: float) -> Column:
@@ -60,7 +75,7 @@ def _branches(similarity: float) -> Column:
     """
     def child(which: int) -> Column:
         position = F.pmod(F.xxhash64("node", F.lit(which)), F.lit(PATHS)).cast("int")
-        value = F.col("paths").substr(position * 4 + 1, F.lit(4))
+        value = F.col("paths").substr(position * 2 + 1, F.lit(2))
         return F.xxhash64("node", F.lit(which), position, value)
 
     often = int((1 / similarity - 1) * 1_000_000)
@@ -170,7 +185,7 @@ def link_near_duplicates(
             sets = shingle_sets(*hash_words(texts), SHINGLE)
             full = [s for s in sets if len(s)]
             drawn = sketches(full) if full else np.zeros((0, PATHS + MARKS), np.uint32)
-            paths = iter(drawn[:, :PATHS].copy())
+            paths = iter(drawn[:, :PATHS].astype(np.uint16))
             marks = iter(drawn[:, PATHS:].astype(np.uint8))
             keys = [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -192,7 +207,7 @@ def link_near_duplicates(
         .dropDuplicates(["set_key"]), "sets",
     )
 
-    loose = _loose_links(sets, least, trees_for(recall, least))
+    loose = _loose_links(sets, least, recall)
     groups = connected_components(loose)
     roots = groups.select(F.col("root").alias("node"), "root").distinct()
     members = groups.unionByName(roots).select(F.col("node").alias("set_key"), F.col("root").alias("group"))
@@ -214,11 +229,18 @@ def link_near_duplicates(
     )
 
 
-def _loose_links(sets: DataFrame, least: float, trees: int) -> DataFrame:
-    """Edges that connect, directly or not, all pairs of sets that may be similar."""
-    spark = sets.sparkSession
-    roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees).cast("bigint"))).alias("node")
-    frontier = sets.select("set_key", "paths", roots)
+def _roots(first: int, trees: int) -> Column:
+    return F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(first + trees - 1).cast("bigint"))).alias("node")
+
+
+def _loose_links(sets: DataFrame, least: float, recall: float) -> DataFrame:
+    """Edges that connect, directly or not, all pairs of sets that may be similar.
+
+    The deeper a tree, the more pairs it parts. So sets that are in large nodes at level SHALLOW
+    also go through new trees, as many as bring their pairs together at the last level.
+    """
+    trees = trees_for(recall, least)
+    frontier = sets.select("set_key", "paths", _roots(1, trees))
     edges: DataFrame | None = None
     for level in range(1, DEEPEST + 1):
         placed, _ = saved(frontier.select("set_key", _branches(least).alias("node")), "tree-level")
@@ -240,8 +262,11 @@ def _loose_links(sets: DataFrame, least: float, trees: int) -> DataFrame:
             return edges.distinct()
         crowded = placed.join(large, "node").select("node", "set_key")
         if level < DEEPEST:
+            if level == SHALLOW:
+                more = _roots(trees + 1, trees_for(recall, least, DEEPEST - SHALLOW))
+                crowded = crowded.unionByName(crowded.select("set_key").distinct().select("set_key", more))
             frontier = crowded.join(sets.select("set_key", "paths"), "set_key")
-    # Sets that agreed twelve times over: link them all, for the full sets to decide.
+    # Sets that agreed at every level: link them all, for the full sets to decide.
     hubs = crowded.groupBy("node").agg(F.min("set_key").alias("v"))
     return edges.unionByName(crowded.join(hubs, "node").select(F.col("set_key").alias("u"), "v")).distinct()
 

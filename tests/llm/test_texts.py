@@ -10,6 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from keycell.llm import near_duplicates
 from keycell.llm.bpe import bpe_round_trip
 from keycell.llm.decontamination import drop_leaks, find_leaks
 from keycell.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
@@ -117,6 +118,16 @@ def test_near_duplicates_equal_brute_force(spark, docs, none):
     assert link_near_duplicates(none).count() == 0
 
 
+def test_pairs_at_the_threshold_are_found_in_deep_trees(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 1)  # so that every pair goes down to the last level
+    rows = []
+    for i in range(400):
+        text = words(189, 5000 + i).split()  # 185 shingles, of which three new words change 15
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join("new" if j in (30, 90, 150) else w for j, w in enumerate(text)))]
+    result = link_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), percent=85)
+    assert result.filter("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_quality_statistics_equal_brute_force(docs, none):
     rows = apply_quality_rules(docs).collect()
     assert len(rows) == len(odd_documents())
