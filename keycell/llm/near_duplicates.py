@@ -25,7 +25,7 @@ from keycell.llm.words import blocks, hash_words, shingle_sets
 SHINGLE = 5
 PATHS = 128  # sketch positions, of two bytes each, that tree nodes choose from
 MARKS = 128  # sketch positions, of one byte each, that stand for the set in comparisons
-SLACK = 0.1  # three standard deviations of a sketch's similarity, and a little more
+MARKS_PART = 0.1  # part of the pairs that may be missed which marks may miss; trees may miss the rest
 NODE_ROWS = 2_000  # larger nodes branch again
 SHALLOW = 3  # levels that the first trees are counted for; sets in large nodes there get more trees
 DEEPEST = 12  # levels; what is still together then is alike enough to go on to the full sets
@@ -68,6 +68,11 @@ def trees_for(recall: float, similarity: float, depth: int = SHALLOW) -> int:
     return trees
 
 
+def least_marks(recall: float, similarity: float) -> float:
+    """Greatest share of equal marks that so many pairs of the given similarity reach."""
+    return int(np.searchsorted(np.cumsum(agreement(MARKS, similarity)), 1 - recall, side="right")) / MARKS
+
+
 def _branches(similarity: float) -> Column:
     """Children of a node for a set: one, and a second one so often that 1 / similarity are met.
 
@@ -169,7 +174,8 @@ def link_near_duplicates(
     five words has its word sequence as only shingle; NULL, empty and blank texts are linked with
     nothing. Rows that repeat an id and a text get the same result each. NULL ids never become a
     component's id unless it has no others. ``content`` is the text's SHA-256. ``recall`` is the
-    chance that the trees bring a pair at the threshold together; pairs more alike have a better one.
+    chance that trees and marks lead a pair at the threshold to the full sets; pairs more alike have
+    a better one.
     """
     spark = docs.sparkSession
     least = percent / 100
@@ -239,6 +245,8 @@ def _loose_links(sets: DataFrame, least: float, recall: float) -> DataFrame:
     The deeper a tree, the more pairs it parts. So sets that are in large nodes at level SHALLOW
     also go through new trees, as many as bring their pairs together at the last level.
     """
+    limit = least_marks(1 - (1 - recall) * MARKS_PART, least)
+    recall = 1 - (1 - recall) * (1 - MARKS_PART)
     trees = trees_for(recall, least)
     frontier = sets.select("set_key", "paths", _roots(1, trees))
     edges: DataFrame | None = None
@@ -251,7 +259,7 @@ def _loose_links(sets: DataFrame, least: float, recall: float) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _whole_groups(batches, "node"):
                 keys = table["set_key"].to_numpy()
-                labels = loose_links(table["node"].to_numpy(), _bytes_matrix(table["marks"], MARKS), least - SLACK)
+                labels = loose_links(table["node"].to_numpy(), _bytes_matrix(table["marks"], MARKS), limit)
                 moved = labels != np.arange(len(labels))
                 yield pa.RecordBatch.from_arrays([pa.array(keys[moved]), pa.array(keys[labels[moved]])], names=["u", "v"])
 

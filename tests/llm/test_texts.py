@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -128,6 +129,12 @@ def test_pairs_at_the_threshold_are_found_in_deep_trees(spark, monkeypatch):
     assert result.filter("component_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_marks_miss_fewer_pairs_than_recall_allows():
+    for similarity in (0.8, 0.85):
+        equal = np.random.default_rng(3).binomial(near_duplicates.MARKS, similarity, 2_000_000) / near_duplicates.MARKS
+        assert (equal < near_duplicates.least_marks(0.99999, similarity)).mean() < 0.00002
+
+
 def test_quality_statistics_equal_brute_force(docs, none):
     rows = apply_quality_rules(docs).collect()
     assert len(rows) == len(odd_documents())
