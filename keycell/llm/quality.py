@@ -15,6 +15,7 @@ from keycell.llm.shared import discard, packed, saved, unpacked
 
 SAMPLED_ROWS = 2_000
 WINDOW = 5
+BLOCK_WORDS = 1_000  # words whose variety is measured together; over a whole text it falls with length
 WHITE = r"[\x20\x09-\x0D]"
 WHITE_CHARACTERS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -61,7 +62,8 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     ``n_words``: runs between ASCII white space. ``word_chars``: code points in words.
     ``n_symbols``: characters of ``#*$%&|<>``. ``n_dup_lines``: lines with a word that equal an
     earlier line. ``n_repeat_words``: words inside five-word windows that occur twice or more in
-    the text. ``n_distinct``: different words. All are 0 for NULL, empty and blank texts. There is no shuffle.
+    the text. ``n_distinct``: different words, counted anew in each block of BLOCK_WORDS words. All are 0 for
+    NULL, empty and blank texts. There is no shuffle.
     """
     row, _ = packed(df)
     blank = F.lit(WHITE_CHARACTERS)
@@ -81,7 +83,10 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
         n_words=F.size("words"),
         word_chars=F.char_length(F.array_join("words", "")),
         n_symbols=symbols,
-        n_distinct=F.size(F.array_distinct("words")),
+        n_distinct=F.aggregate(
+            F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_WORDS)), F.lit(0),
+            lambda n, at: n + F.size(F.array_distinct(F.slice("words", at + 1, F.lit(BLOCK_WORDS)))),
+        ),
         n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
         words=F.transform("words", lambda word: F.xxhash64(word)),
     )

@@ -150,3 +150,10 @@ def test_quality_statistics_equal_brute_force(docs, none):
         assert r.kept == (r.rejected_by is None) and not (r.base_failed and r.kept)
     assert {r.place for r in rows if r.rejected_by == "symbols"} <= {16}
     assert apply_quality_rules(none).count() == 0
+
+
+def test_variety_does_not_fall_with_length(spark):
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{i}" for i in draw.integers(0, size, n)) for size, n in ((3_000, 25_000), (100, 1_500), (100, 25_000))]
+    rows = apply_quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert [r.rejected_by for r in sorted(rows)] == [None, "little_variety", "little_variety"]
