@@ -9,15 +9,18 @@ from keycell.llm import (
     bpe,
     chat,
     decontamination,
+    language_id,
     language_model,
     near_duplicates,
     quality,
     sharding,
+    source_divergence,
     token_counts,
     toxicity,
+    vector_codes,
     warc,
 )
-from keycell.llm.shared import mark_listed
+from keycell.llm.shared import mark_listed, saved
 from keycell.tables.storage import run_folder
 
 
@@ -128,3 +131,28 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "threshold",
         "toxic",
     )
+
+
+def term_divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their terms, and the terms that set each apart."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the ids is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train_languages(docs.filter(~held_out))
+    return language_id.identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, and the error of each and of all with the same label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.learn_codebooks(vectors)
+    coded, _ = saved(vector_codes.encode_vectors(vectors, books), "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"),
+    )
