@@ -53,3 +53,8 @@ def empty_to_null(c) -> Column:
 def to_text(c) -> Column:
     """Any atomic value as text: plain decimal integers, 'true'/'false', NULL kept NULL."""
     return _col(c).cast("string")
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -288,6 +288,21 @@ def sort_rows_global(rows: DataFrame, path: str, columns: Sequence[str], family:
     return read_with_positions(spark, path)
 
 
+def even_start_keys(rowkeys: DataFrame, regions: int, path: str) -> list[bytes]:
+    """Start keys of ``regions`` regions with equal numbers of row keys, taken from the keys' ranks.
+
+    Region ``j`` starts at the key with rank ``j * n // regions`` of all ``n`` distinct keys in
+    ascending order, the first one at the empty key. The sorted keys are written to ``path``.
+    """
+    keys = rowkeys.distinct()
+    write_sorted(keys, keys.columns, path)
+    ranked = read_with_positions(keys.sparkSession, path)
+    n = ranked.count()
+    ranks = [j * n // regions for j in range(1, regions)] if n else []
+    found = {r["pos"]: bytes(r[0]) for r in ranked.filter(F.col("pos").isin(ranks)).collect()}
+    return [b"", *[found[r] for r in ranks]]
+
+
 def repartition_by_count(df: DataFrame, rows_per_partition: int) -> DataFrame:
     """Spread rows over max(1, row_count // rows_per_partition) partitions.
 

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from keycell.columns import DEFAULT_FAMILY, GUEST_COLUMNS, GUEST_KEY, HASHED_KEY_PARTS
 from keycell.operators.changes import apply_changes, rejected_changes
 from keycell.operators.dedupe import greatest_per_key
-from keycell.operators.layout import auto_files_per_region
+from keycell.functions.keys import key_text, natural_rowkey, string_hash, uint32_bytes
+from keycell.functions.values import empty_to_null
+from keycell.operators.layout import add_region, auto_files_per_region, bucket_of_uint32_key, even_start_keys, stage_cells
 from keycell.operators.sequences import assign_sequence, number_rows, sequence_value
 from keycell.plans.guests import HASHED_FAMILY, stage_hashed, stage_natural
-from keycell.sources.delimited import parse_lines, read_lines
+from keycell.sources.delimited import parse_lines, read_lines, scan_delimited, typed_columns
 from keycell.tables import catalog
 from keycell.tables import cells as cell_tables
 from keycell.tables import keyed
@@ -126,6 +128,23 @@ def load_text_to_keyed(spark: SparkSession, text_path: str, target: str) -> Load
     return LoadReport(target, True, _observed(obs), quarantine_path=qpath)
 
 
+def load_typed_text(
+    spark: SparkSession, text_path: str, target: str, columns: Sequence[str], key: Sequence[str],
+    types: dict[str, str] | None = None, root: str | None = None,
+) -> LoadReport:
+    """Delimited text of any table -> keyed table with the types that its values have.
+
+    ``columns`` names the fields. ``types`` fixes the types of some columns; the others get the
+    narrowest that all lines fit. The table is created if absent; into an existing one the values
+    are loaded with its types. Per key the line with the greatest values in column order is kept.
+    """
+    fixed = dict(types or {})
+    if catalog.table_exists(spark, target):
+        fixed |= {f.name: f.dataType.simpleString() for f in spark.table(target).schema if f.name in columns}
+    rows = typed_columns(scan_delimited(spark, text_path, columns), fixed)
+    return load_new_keyed_table(spark, rows, target, key, root)
+
+
 def apply_keyed_changes(spark: SparkSession, target: str, changes: DataFrame) -> LoadReport:
     """Apply a change log (partial upserts and deletes) to a keyed table in change_id order.
 
@@ -223,6 +242,62 @@ def load_cells_hashed(
     return LoadReport(table, loaded, counts, staged)
 
 
+def load_cells_split_evenly(
+    spark: SparkSession, source: DataFrame, table: str, key: str, regions: int = 8,
+    columns: Sequence[str] | None = None, family: str = DEFAULT_FAMILY, save: bool = True, root: str | None = None,
+) -> LoadReport:
+    """Rows of any table -> cells in a new cell table whose regions hold equal numbers of row keys.
+
+    ``columns`` (default: all) become cells; the row key is the bytes of ``key`` as in
+    ``load_cells_natural``, which does the loading. The start keys come from the keys of this load.
+    """
+    if catalog.table_exists(spark, table):
+        raise ValueError(f"{table} exists and has its own start keys")
+    keys = source.filter(~_without_key(key)).select(natural_rowkey(key, source.schema[key].dataType).alias("rowkey"))
+    starts = even_start_keys(keys, regions, run_folder(spark, "row-keys"))
+    chosen = source.select(*columns) if columns else source
+    return load_cells_natural(spark, chosen, table, starts, save, family=family, root=root, key=key)
+
+
+def rekey_cells(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    start_keys: list[bytes],
+    key_parts: Sequence[str] = HASHED_KEY_PARTS,
+    family: str = DEFAULT_FAMILY,
+    save: bool = True,
+    root: str | None = None,
+) -> LoadReport:
+    """Copy a cell table to a new one with hashed row keys; the old table stays as it is.
+
+    A row's new key is the hash of the values of its cells ``key_parts`` in ``family``, as in hashed
+    loads; a missing or empty cell counts as NULL. All its cells, of every family, move unchanged.
+    Of rows that get the same key the one with the greatest old key is kept whole, and the others
+    are counted. Rows never become wide: only their key cells are gathered.
+    """
+    cell_tables.create_cell_table(spark, target, cell_tables.declared_families(spark, source), start_keys, root)
+    files = auto_files_per_region(spark, len(start_keys))
+    cells = spark.table(source)
+    parts = [
+        F.max(F.when((F.col("family") == family) & (F.col("qualifier") == p), F.decode("value", "UTF-8"))).alias(f"part{i}")
+        for i, p in enumerate(key_parts)
+    ]
+    text = key_text(*[empty_to_null(f"part{i}") for i in range(len(key_parts))])
+    hashed = cells.groupBy("rowkey").agg(*parts).select("rowkey", string_hash(text).alias("key_hash"))
+    kept = hashed.groupBy("key_hash").agg(F.max("rowkey").alias("old_key"), F.count("*").alias("old_keys"))
+    placed = add_region(kept.withColumn("rowkey", uint32_bytes("key_hash")), start_keys)
+    moves = run_folder(spark, "moved-keys")
+    placed.withColumn("bucket", bucket_of_uint32_key("key_hash", files)).drop("key_hash").write.parquet(moves)
+    moved = spark.read.parquet(moves)
+    total = moved.agg(F.count("*").alias("keys"), F.coalesce(F.sum("old_keys"), F.lit(0)).alias("old_keys")).first()
+    renamed = cells.withColumnRenamed("rowkey", "old_key").join(moved.drop("old_keys"), "old_key").drop("old_key")
+    staged = stage_cells(renamed, catalog.new_version_folder(spark, target), start_keys, files)
+    loaded = cell_tables.bulk_load(spark, target, staged, save)
+    counts = {"rows": total["old_keys"], "keys": total["keys"], "dropped_colliding_keys": total["old_keys"] - total["keys"]}
+    return LoadReport(target, loaded, counts, staged)
+
+
 def log_cell_load(spark: SparkSession, log: str, source: str, report: LoadReport) -> None:
     """Add a natural-key load's counts to the catalog table ``log``, which is created if absent."""
     c = report.counts

@@ -22,17 +22,18 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keycell.functions.values import empty_to_null
+from keycell.functions.values import column, empty_to_null
 from keycell.operators.dedupe import greatest_per_key
 from keycell.tables import catalog
 from keycell.tables.storage import quote_ident, remove_own_folder
 
 PROP_KEY = "keycell.primary_key"
 KIND = "keyed"
+KEY_RANGES = 1024  # of hashed keys, whose digests are compared before any rows are
 
 
 def create_keyed_table(
@@ -188,6 +189,52 @@ def keep_greatest(target: DataFrame, batch: DataFrame, key: Sequence[str], order
     return joined.select(*[F.col(c) if c in key else F.col("row").getField(c).alias(c) for c in target.columns])
 
 
+def _range_digests(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per range of hashed keys, a digest of its rows that doesn't depend on their order."""
+    marked = [x for c in rows.columns for x in (column(c).isNull(), column(c))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *marked).cast("decimal(38,0)")).alias(f"s{seed}") for seed in (1, 2)]
+    return rows.groupBy(_key_range(key).alias("range")).agg(F.struct(F.count("*"), *sums).alias("digest"))
+
+
+def _key_range(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*map(column, key)), F.lit(KEY_RANGES)).cast("int")
+
+
+def changes_between(spark: SparkSession, name: str, old: int, new: int) -> DataFrame:
+    """The upserts and deletes that turn one stored version of a keyed table into another one.
+
+    One row per key whose rows differ: the key columns, ``op`` (UPSERT or DELETE) and ``fields``, the
+    ``(name, value)`` pairs that differ, as text, in the order of the names. A new key has its
+    non-NULL columns; for a DELETE ``fields`` is NULL. Ranges of keys with equal digests hold the same
+    rows and are left out of the comparison.
+    """
+    key = key_columns(spark, name)
+    stored = {catalog.version_of(folder): folder for folder in catalog.version_folders(spark, name)}
+    if missing := {old, new} - set(stored):
+        raise ValueError(f"{name} has no stored version {sorted(missing)}")
+    schema = spark.table(name).schema
+    before, after = (spark.read.schema(schema).parquet(stored[v]) for v in (old, new))
+    digests = _range_digests(before, key).join(_range_digests(after, key).withColumnRenamed("digest", "other"), "range", "full_outer")
+    differing = [r["range"] for r in digests.filter(~F.col("digest").eqNullSafe(F.col("other"))).select("range").collect()]
+    others = sorted(f.name for f in schema if f.name not in key)
+    row = F.struct(*[column(c).cast("string").alias(c) for c in others], F.lit(True).alias("there"))
+    before, after = (
+        rows.filter(_key_range(key).isin(differing)).select(*map(column, key), row.alias(side))
+        for rows, side in ((before, "old"), (after, "new"))
+    )
+
+    def field(c: str) -> Column:
+        a, b = F.col("old").getField(c), F.col("new").getField(c)
+        return F.when(~a.eqNullSafe(b), F.struct(F.lit(c).alias("name"), b.alias("value")))
+
+    fields = F.filter(F.array(*[field(c) for c in others]), lambda f: f.isNotNull())
+    gone, fresh = F.col("new").isNull(), F.col("old").isNull()
+    return (
+        before.join(after, key, "full_outer").filter(gone | fresh | ~F.col("old").eqNullSafe(F.col("new")))
+        .select(*map(column, key), F.when(gone, "DELETE").otherwise("UPSERT").alias("op"), F.when(~gone, fields).alias("fields"))
+    )
+
+
 def upsert_values(spark: SparkSession, name: str, tuples: DataFrame) -> str:
     """Upsert full rows given by position: the i-th value goes to the i-th table column.
 

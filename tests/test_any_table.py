@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import struct
 import uuid
 from collections import Counter
 
@@ -13,6 +15,7 @@ from keycell.operators import layout
 from keycell.plans import jobs, loads
 from keycell.tables import catalog, keyed
 from keycell.tables import cells as cell_tables
+from keycell.tables.cells import create_cell_table, declared_start_keys
 from keycell.tables.storage import checkpoint_root
 from oracle import compare
 
@@ -101,3 +104,56 @@ def test_merges_and_deletes_keep_one_sorted_region_bucket_per_file(spark):
         assert len({(r.region, r.bucket) for r in found}) == 1
         order = [(bytes(r.rowkey), r.family, r.qualifier) for r in found]
         assert order == sorted(order)
+
+
+def test_text_of_any_table_becomes_a_typed_keyed_table(spark, scratch):
+    lines = ["7\x052.50\x05 a\"b \x052026-01-01 00:00:00", "7\x052.5\x05b\x05", "\\N\x051\x05c\x05", "-8\x05\x05007\x052026-01-01 00:00:00.5"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/lines")
+    name = f"typed_{uuid.uuid4().hex}"
+    for _ in range(2):
+        report = loads.load_typed_text(spark, f"{scratch}/lines", name, ["n", "amount", "note", "at"], ["n"], {"note": "string"}, scratch)
+    table = spark.table(name)
+    assert [t for _, t in table.dtypes] == ["bigint", "double", "string", "timestamp_ntz"]
+    moment = datetime.datetime(2026, 1, 1)
+    assert sorted(map(tuple, table.collect())) == [
+        (-8, None, "007", moment.replace(microsecond=500_000)), (7, 2.5, "b", None)
+    ]
+    assert spark.read.parquet(report.quarantine_path).count() == 1
+
+
+def test_regions_of_an_even_load_hold_equal_numbers_of_keys(spark, scratch):
+    rows = [(i, None if i % 5 else "é", i % 2 == 0) for i in [*range(-9, 40), 3, 3]] + [(None, "lost", True)]
+    name = f"even_{uuid.uuid4().hex}"
+    source = spark.createDataFrame(rows, "number bigint, note string, flag boolean")
+    loads.load_cells_split_evenly(spark, source, name, "number", regions=4, columns=["number", "note"], root=scratch)
+    keys = sorted(i.to_bytes(8, "big", signed=True) for i in range(-9, 40))
+    starts = declared_start_keys(spark, name)
+    assert starts == [b"", *[keys[j * 49 // 4] for j in (1, 2, 3)]]
+    cells = {(bytes(r.rowkey), r.qualifier): bytes(r.value) for r in spark.table(name).collect()}
+    assert len(cells) == 98 and cells[keys[-1], "number"] == b"-1" and cells[keys[0], "note"] == "é".encode()
+    with pytest.raises(ValueError):
+        loads.load_cells_split_evenly(spark, source, name, "number")
+
+
+def test_cells_move_to_hashed_keys(spark, scratch):
+    old, new = (f"cells_{uuid.uuid4().hex}" for _ in range(2))
+    create_cell_table(spark, old, ["info", "more"], root=scratch)
+    # "Aa" and "BB" have the same hash; the greater old key keeps the new one.
+    guests = {"k1": ("1", "Aa", "00123"), "k2": ("1", "BB", "00123"), "k3": ("", None, "\u4e0a")}
+    cells = [(k.encode(), "info", q, (v or "").encode()) for k, values in guests.items() for q, v in zip(("ID", "ADDRESS", "ZIP"), values) if v is not None]
+    cells += [(b"k1", "more", "x", b"one"), (b"k2", "more", "x", b"\xff"), (b"k4", "more", "ID", b"9")]
+    table = spark.createDataFrame(cells, "rowkey binary, family string, qualifier string, value binary")
+    catalog.write_new_version(spark, old, table)
+    report = loads.rekey_cells(spark, old, new, [b"", b"\x80"], root=scratch)
+    assert report.counts == {"rows": 4, "keys": 3, "dropped_colliding_keys": 1}
+
+    def hashed(text):
+        h = 0
+        for unit in struct.unpack(f">{len(text.encode('utf-16-be')) // 2}H", text.encode("utf-16-be")):
+            h = (31 * h + unit) % 2**32
+        return h.to_bytes(4, "big")
+
+    keys = {b"k2": hashed("1BB00123"), b"k3": hashed("nullnull\u4e0a"), b"k4": hashed("nullnullnull")}
+    expected = sorted((keys[k], *rest) for k, *rest in cells if k in keys)
+    assert sorted((bytes(r[0]), r[1], r[2], bytes(r[3])) for r in spark.table(new).select("rowkey", "family", "qualifier", "value").collect()) == expected
+    assert spark.table(old).count() == len(cells)
