@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keycell.functions.values import column
 
-SAMPLED_ROWS = 200_000  # that refute most column sets before the whole table is read
+SAMPLED_ROWS = 10_000  # that refute most column sets before the whole table is read
+PAIRS = 20  # of rows that refute a column set, looked at in each round
 
 
 def smallest_unrefuted(n_columns: int, agreements: Iterable[int]) -> list[int]:
@@ -30,22 +31,30 @@ def smallest_unrefuted(n_columns: int, agreements: Iterable[int]) -> list[int]:
     return found
 
 
-def _refuting(df: DataFrame, columns: list[str], sets: list[int]) -> set[int]:
-    """Column sets, one or more for each of ``sets`` that is no key, in which different rows agree.
+def _refuting(rows: DataFrame, columns: list[str], sets: list[int]) -> dict[int, set[int]]:
+    """For each of ``sets`` in which two of the (different) rows agree, all columns in which they agree.
 
-    Of the rows that agree in a set only the least and the greatest are compared: they are equal
-    exactly if all are. Both are found before the shuffle, so frequent values do no harm.
+    A few pairs of rows are looked at for each set; there is at least one finding, the set itself.
     """
-    names = [f"c{i}" for i in range(len(columns))]
-    row = F.struct(*[column(c).alias(n) for c, n in zip(columns, names, strict=True)])
-    tested = df.select(row.alias("row"), F.explode(F.split(F.lit(",".join(map(str, sets))), ",").cast("array<bigint>")).alias("set"))
-    own = [F.when(F.col("set").bitwiseAND(1 << i) != 0, F.col("row")[n]).alias(n) for i, n in enumerate(names)]
-    ends = tested.groupBy("set", *own).agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low <> high")
-    agreed = sum(
-        (F.when(F.col("low")[n].eqNullSafe(F.col("high")[n]), F.lit(1 << i)).otherwise(F.lit(0)) for i, n in enumerate(names)),
-        F.lit(0).cast("bigint"),
+    row = F.struct(*[column(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    listed = F.explode(F.split(F.lit(",".join(map(str, sets))), ",").cast("array<bigint>")).alias("set")
+    own = [F.when(F.col("set").bitwiseAND(1 << i) != 0, F.col("row")[f"c{i}"]).alias(f"c{i}") for i in range(len(columns))]
+    tested = rows.select(row.alias("row"), F.xxhash64(*map(column, columns)).alias("hash"), listed).select("set", "hash", *own)
+    shared = (
+        tested.groupBy("set", *[f"c{i}" for i in range(len(columns))])
+        .agg(F.count("*").alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high")).filter("n > 1")
+        .withColumn("place", F.row_number().over(Window.partitionBy("set").orderBy("low", "high"))).filter(F.col("place") <= PAIRS)
+        .select("set", "low", "high").collect()
     )
-    return {r["agreed"] for r in ends.select(agreed.alias("agreed")).distinct().collect()}  # no more than there are column sets
+    hashes = {h for r in shared for h in (r["low"], r["high"])}
+    found = rows.select(row.alias("row"), F.xxhash64(*map(column, columns)).alias("hash")).filter(F.col("hash").isin(hashes)) if hashes else None
+    known = {r["hash"]: [repr(v) if v != v else v for v in r["row"]] for r in found.collect()} if hashes else {}
+    out: dict[int, set[int]] = {}
+    for r in shared:
+        pair = zip(known[r["low"]], known[r["high"]], strict=True)
+        agreed = sum(1 << i for i, (a, b) in enumerate(pair) if a == b) if r["low"] != r["high"] else 0
+        out.setdefault(r["set"], {r["set"]}).add(agreed | r["set"])
+    return out
 
 
 def candidate_keys(df: DataFrame, sampled_rows: int = SAMPLED_ROWS) -> DataFrame:
@@ -58,14 +67,17 @@ def candidate_keys(df: DataFrame, sampled_rows: int = SAMPLED_ROWS) -> DataFrame
     columns = df.columns
     if len(columns) > 62:
         raise ValueError("keys can be searched among 62 columns at most")
+    # A fixed number of partitions: every row is tested once for each column set.
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    different = df.repartition(tasks, *map(column, columns)).distinct()
     size = df.count()
     agreements: list[int] = []
-    for rows in ([df.sample(sampled_rows / size, seed=5)] if size > sampled_rows else []) + [df]:
+    for rows in ([df.sample(sampled_rows / size, seed=5).distinct()] if size > sampled_rows else []) + [different]:
         passed: set[int] = set()
         while new := [s for s in smallest_unrefuted(len(columns), agreements) if s not in passed]:
-            refuting = _refuting(rows, columns, new)
-            agreements += sorted(refuting)
-            passed |= {s for s in new if not any(s & ~agreed == 0 for agreed in refuting)}
+            refuted = _refuting(rows, columns, new)
+            passed |= set(new) - set(refuted)
+            agreements += sorted(set().union(*refuted.values()))
     keys = smallest_unrefuted(len(columns), agreements)
     nulls = df.select(*[F.coalesce(F.bool_or(column(c).isNull()), F.lit(False)).alias(f"c{i}") for i, c in enumerate(columns)]).first()
     rows = []
