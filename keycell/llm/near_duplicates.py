@@ -23,7 +23,7 @@ from keycell.llm.shared import discard, key_filter, may_contain, packed, saved,
 from keycell.llm.words import blocks, hash_words, shingle_sets
 
 SHINGLE = 5
-PATHS = 128  # sketch positions, of two bytes each, that tree nodes choose from
+PATHS = 128  # sketch positions, of four bytes each, that tree nodes choose from
 MARKS = 128  # sketch positions, of one byte each, that stand for the set in comparisons
 MARKS_PART = 0.1  # part of the pairs that may be missed which marks may miss; trees may miss the rest
 NODE_ROWS = 2_000  # larger nodes branch again
@@ -80,7 +80,7 @@ def _branches(similarity: float) -> Column:
     """
     def child(which: int) -> Column:
         position = F.pmod(F.xxhash64("node", F.lit(which)), F.lit(PATHS)).cast("int")
-        value = F.col("paths").substr(position * 2 + 1, F.lit(2))
+        value = F.col("paths").substr(position * 4 + 1, F.lit(4))
         return F.xxhash64("node", F.lit(which), position, value)
 
     often = int((1 / similarity - 1) * 1_000_000)
@@ -191,7 +191,7 @@ def link_near_duplicates(
             sets = shingle_sets(*hash_words(texts), SHINGLE)
             full = [s for s in sets if len(s)]
             drawn = sketches(full) if full else np.zeros((0, PATHS + MARKS), np.uint32)
-            paths = iter(drawn[:, :PATHS].astype(np.uint16))
+            paths = iter(drawn[:, :PATHS])
             marks = iter(drawn[:, PATHS:].astype(np.uint8))
             keys = [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
