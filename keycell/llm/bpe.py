@@ -20,17 +20,20 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from keycell.llm.shared import packed, unpacked
 from keycell.llm.words import blocks
 
-# The public split pattern of byte-level BPE: no merge crosses its pieces.
+# The public split pattern of byte-level BPE, for ASCII texts: no merge crosses its pieces.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # White space with the word after it. The split pattern always begins a piece where white space
 # begins, so texts can be cut there first, and the ids of whole runs can be looked up.
-RUNS = re.compile(r"\s*\S+|\s+")
+# The characters are those of Unicode's White_Space.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RUNS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 KEPT_FRAGMENTS = 200_000
 
 
@@ -53,7 +56,9 @@ class ForcedBoundaryBpe:
         if settings["normalizer"] or before.get("type") != "ByteLevel" or before.get("add_prefix_space"):
             raise ValueError("only byte-level BPE without normalizer or prefix space is supported")
         self._model = Tokenizer.from_str(spec.decode()).model
+        self._splitter = ByteLevel(add_prefix_space=False)
         self._characters = byte_characters()
+        self._byte_values = {ord(c): b for b, c in enumerate(self._characters)}
         byte_of = {c: b for b, c in enumerate(self._characters)}
         vocabulary = settings["model"]["vocab"]
         added = {t["content"]: t["id"] for t in settings["added_tokens"]}
@@ -83,6 +88,13 @@ class ForcedBoundaryBpe:
         out.append(piece[start:])
         return out
 
+    def _pieces(self, text: str) -> list[bytes]:
+        """A text as the library splits it. Other characters than ASCII are left to the library itself,
+        whose Unicode version decides which of them are letters."""
+        if text.isascii():
+            return [piece.encode() for piece in PIECES.findall(text)]
+        return [piece.translate(self._byte_values).encode("latin-1") for piece, _ in self._splitter.pre_tokenize_str(text)]
+
     def _encode_fragment(self, fragment: bytes) -> bytes:
         found = self._fragments.get(fragment)
         if found is None:
@@ -97,8 +109,8 @@ class ForcedBoundaryBpe:
             if part in self._added:
                 out.append(np.int32(self._added[part]).tobytes())
             else:
-                for piece in PIECES.findall(part):
-                    out += map(self._encode_fragment, self.fragments(piece.encode()))
+                for piece in self._pieces(part):
+                    out += map(self._encode_fragment, self.fragments(piece))
         found = b"".join(out)
         if len(run) < 64:
             self._runs[run] = found
