@@ -3,14 +3,16 @@
 An archive begins with a skippable Zstandard frame that holds the dictionary, built from a sample
 of the records; each record follows as a frame of its own, so any record can be read alone. This
 is the layout of ``.warc.zst`` files. Spark's own text writer puts the frames into the files: its
-line separator is an empty skippable frame, which readers of Zstandard ignore. Archives therefore
-reach any store that Spark can write to, and a lost task leaves no half-written file.
+line separator is a skippable frame, which readers of Zstandard ignore, with a random text that no
+page can know. Archives therefore reach any store that Spark can write to, and a lost task leaves
+no half-written file.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 import struct
 from collections.abc import Iterator
 
@@ -20,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycell.llm.shared import saved
+from keycell.tables.storage import read_text, write_text
 
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"  # skippable frame that holds a dictionary
-SEPARATOR = "\x50\x2a\x4d\x18\x00\x00\x00\x00"  # empty skippable frame
+SEPARATOR = "\x50\x2a\x4d\x18\x20\x00\x00\x00"  # head of a skippable frame with 32 characters
+SEPARATOR_FILE = "_separator"  # holds those of a folder of archives; readers of data skip it
 DICTIONARY_BYTES = 64 << 10
 SAMPLED_RECORDS = 2_000  # records that the dictionary is built from, at most
 SAMPLED_BYTES = 16 << 10  # of each of them
@@ -137,7 +141,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                     yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["frame"])
 
     framed = rows.mapInArrow(frames, "frame binary")
-    framed.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(folder)
+    name = secrets.token_hex(16)
+    framed.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR + name).text(folder)
+    write_text(pages.sparkSession, f"{folder}/{SEPARATOR_FILE}", name)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +153,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     the payload of responses), ``record_type`` and ``refers_to``. Large archives are split between
     tasks at the frames.
     """
+    name = read_text(spark, f"{folder}/{SEPARATOR_FILE}")
+    if name is None:
+        raise ValueError(f"{folder} holds no complete archives")
     frames = (
-        spark.read.schema("value string").option("lineSep", SEPARATOR).text(folder)
+        spark.read.schema("value string").option("lineSep", SEPARATOR + name).text(folder)
         .select(F.col("value").cast("binary").alias("frame"))
     )
     is_dictionary = F.expr("substring(frame, 1, 4)") == F.lit(DICTIONARY_MAGIC)
