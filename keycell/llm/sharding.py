@@ -16,6 +16,28 @@ from pyspark.sql.window import Window
 from keycell.llm.shared import packed, saved, unpacked
 
 ROWS_PER_TASK = 50_000  # of a shard, in the second permutation
+LARGEST_DRAWN = 1_000_000_000  # items that numpy's sampler refuses
+
+
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, sample: int) -> int:
+    """How many of ``sample`` items, drawn without putting back, are among the ``good`` ones.
+
+    numpy draws this for less than a billion items. For more, each item is taken by chance with the
+    right share, and the few that are then missing or too many are drawn in the same way.
+    """
+    if good + bad < LARGEST_DRAWN:
+        return int(draw.hypergeometric(good, bad, sample))
+    if sample < 20:
+        taken = 0
+        for i in range(sample):
+            taken += int(draw.integers(good + bad - i)) < good - taken
+        return taken
+    share = sample / (good + bad)
+    taken, others = int(draw.binomial(good, share)), int(draw.binomial(bad, share))
+    missing = sample - taken - others
+    if missing >= 0:
+        return taken + hypergeometric(draw, good - taken, bad - others, missing)
+    return taken - hypergeometric(draw, taken, others, -missing)
 
 
 def communication_matrix(partition_rows: list[int], n_shards: int, seed: int) -> np.ndarray:
@@ -25,8 +47,15 @@ def communication_matrix(partition_rows: list[int], n_shards: int, seed: int) ->
     draw = np.random.default_rng(seed)
     matrix = np.zeros((len(partition_rows), n_shards), np.int64)
     for i, rows in enumerate(partition_rows):
-        # numpy draws the counts one shard at a time, each from a hypergeometric distribution.
-        matrix[i] = draw.multivariate_hypergeometric(left, rows, method="marginals") if rows else 0
+        # The counts are drawn one shard at a time, each from a hypergeometric distribution.
+        if rows and left.sum() < LARGEST_DRAWN:
+            matrix[i] = draw.multivariate_hypergeometric(left, rows, method="marginals")
+        elif rows:
+            others = int(left.sum())
+            for shard, size in enumerate(left.tolist()):
+                others -= size
+                matrix[i, shard] = hypergeometric(draw, size, others, rows)
+                rows -= int(matrix[i, shard])
         left -= matrix[i]
     return matrix
 
