@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from keycell.llm.shared import packed, unpacked
 from keycell.llm.words import blocks
 
-# The public split pattern of byte-level BPE, for ASCII texts: no merge crosses its pieces.
+# The public split pattern of byte-level BPE, for Latin texts: no merge crosses its pieces.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -89,9 +89,9 @@ class ForcedBoundaryBpe:
         return out
 
     def _pieces(self, text: str) -> list[bytes]:
-        """A text as the library splits it. Other characters than ASCII are left to the library itself,
-        whose Unicode version decides which of them are letters."""
-        if text.isascii():
+        """A text as the library splits it. Beyond the Latin blocks, which no new letters can enter, this is
+        left to the library itself, whose Unicode version decides what is a letter."""
+        if text.isascii() or max(text) < "\u0250":
             return [piece.encode() for piece in PIECES.findall(text)]
         return [piece.translate(self._byte_values).encode("latin-1") for piece, _ in self._splitter.pre_tokenize_str(text)]
 
