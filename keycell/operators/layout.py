@@ -207,6 +207,12 @@ def write_sorted(df: DataFrame, order: Sequence[str], path: str, partitions: int
     return path
 
 
+def read_sorted_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by ``write_sorted`` with their ``file``; files follow each other by ``part`` and name."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint")
+    return spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"), part.alias("part"))
+
+
 def read_with_positions(spark: SparkSession, path: str, pos: str = "pos") -> DataFrame:
     """Read files written by ``write_sorted`` with each row's 0-based position in file order.
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keycell.operators.layout import read_with_positions, write_sorted
+from keycell.operators.layout import read_sorted_files, read_with_positions, write_sorted
 
 
 @dataclass(frozen=True)
@@ -113,3 +113,41 @@ def assign_sequence(
     """Give each row the next sequence value in the stated row order, without gaps."""
     numbered = number_rows(df, order, path, "__pos")
     return numbered.withColumn(out, sequence_value(F.col("__pos"), spec)).drop("__pos")
+
+
+def audit_draws(draws: DataFrame, order: str, number: str, spec: SequenceSpec, path: str) -> DataFrame:
+    """Numbers of a cycling sequence that were skipped or handed out more than once.
+
+    ``draws`` has a row for each draw: the integer ``order`` in which they happened and the ``number``
+    drawn. A row of kind ``gap`` names the first and last number skipped before a draw, and how many;
+    the first number is the greater one if the gap spans the restart. A row of kind ``repeat`` names a
+    number, how many rows drew it and the first of them. Repeated rows are one draw for gaps and count
+    one by one as repeats. Rows with NULL in either column are left out.
+
+    Draws are written in order to ``path``; each file's first draw follows the last one of the file
+    before, so no task sees them all.
+    """
+    valid = draws.select(F.col(order).alias("draw"), F.col(number).alias("number")).dropna()
+    write_sorted(valid.distinct(), ["draw", "number"], path)
+    rows = read_sorted_files(draws.sparkSession, path)
+    last = rows.groupBy("part", "file").agg(F.max(F.struct("draw", "number"))["number"].alias("last"))
+    carried = last.select("file", F.lag("last").over(Window.orderBy("part", "file")).alias("carried"))
+    before = F.lag("number").over(Window.partitionBy("file").orderBy("draw", "number"))
+    pairs = rows.withColumn("before", before).join(carried, "file").select(
+        "draw",
+        F.expr(f"(number - {spec.min_value}L) DIV {spec.increment_by}").alias("place"),
+        F.expr(f"(coalesce(before, carried) - {spec.min_value}L) DIV {spec.increment_by}").alias("place_before"),
+    )
+
+    def at(place: Column) -> Column:
+        return F.pmod(place, F.lit(spec.lap)) * spec.increment_by + spec.min_value
+
+    gaps = pairs.select(
+        F.lit("gap").alias("kind"), F.col("draw").alias(order), at(F.col("place_before") + 1).alias("first_number"),
+        at(F.col("place") - 1).alias("last_number"),
+        F.pmod(F.col("place") - F.col("place_before") - 1, F.lit(spec.lap)).alias("amount"),
+    ).filter("amount > 0")
+    repeats = valid.groupBy("number").agg(F.min("draw").alias(order), F.count("*").alias("amount")).filter("amount > 1")
+    return gaps.unionByName(
+        repeats.select(F.lit("repeat").alias("kind"), order, F.col("number").alias("first_number"), F.col("number").alias("last_number"), "amount")
+    )

@@ -21,6 +21,7 @@ from keycell.operators.changes import apply_changes, rejected_changes
 from keycell.operators.dedupe import greatest_per_key
 from keycell.functions.keys import key_text, natural_rowkey, string_hash, uint32_bytes
 from keycell.functions.values import empty_to_null
+from keycell.operators.key_ranges import evenly_sized_start_keys
 from keycell.operators.layout import add_region, auto_files_per_region, bucket_of_uint32_key, even_start_keys, stage_cells
 from keycell.operators.sequences import assign_sequence, number_rows, sequence_value
 from keycell.plans.guests import HASHED_FAMILY, stage_hashed, stage_natural
@@ -298,6 +299,23 @@ def rekey_cells(
     return LoadReport(target, loaded, counts, staged)
 
 
+def resplit_cells(
+    spark: SparkSession, source: str, target: str, regions: int = 8, save: bool = True, root: str | None = None
+) -> LoadReport:
+    """Copy a cell table to a new one whose largest region is as small as possible in bytes.
+
+    A region's size is that of its cells' values. All cells move unchanged; the old table stays.
+    """
+    cells = spark.table(source)
+    sizes = cells.groupBy("rowkey").agg(F.sum(F.length("value")).alias("weight"))
+    start_keys = evenly_sized_start_keys(sizes, regions, run_folder(spark, "key-sizes"))
+    cell_tables.create_cell_table(spark, target, cell_tables.declared_families(spark, source), start_keys, root)
+    files = auto_files_per_region(spark, len(start_keys))
+    staged = stage_cells(cells, catalog.new_version_folder(spark, target), start_keys, files)
+    loaded = cell_tables.bulk_load(spark, target, staged, save)
+    return LoadReport(target, loaded, {"regions": len(start_keys)}, staged)
+
+
 def log_cell_load(spark: SparkSession, log: str, source: str, report: LoadReport) -> None:
     """Add a natural-key load's counts to the catalog table ``log``, which is created if absent."""
     c = report.counts

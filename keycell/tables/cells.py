@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycell.columns import CELL_COLUMNS
-from keycell.operators.layout import auto_files_per_region, partition_by_bucket
+from keycell.operators.layout import add_region, auto_files_per_region, partition_by_bucket
 from keycell.tables import catalog
 from keycell.tables.storage import run_folder
 
@@ -85,6 +85,14 @@ def declared_layout(spark: SparkSession, name: str) -> DataFrame:
     )
 
 
+def region_sizes(spark: SparkSession, name: str) -> DataFrame:
+    """Row keys and value bytes of each region, empty regions included."""
+    rows = spark.table(name).groupBy("rowkey").agg(F.sum(F.length("value")).alias("bytes"))
+    placed = add_region(rows, declared_start_keys(spark, name))
+    sizes = placed.groupBy(F.col("region").alias("region_no")).agg(F.count("*").alias("row_keys"), F.sum("bytes").alias("value_bytes"))
+    return declared_splits(spark, name).join(sizes, "region_no", "left").fillna(0, ["row_keys", "value_bytes"])
+
+
 def undeclared_families(spark: SparkSession, name: str, cells: DataFrame) -> list[str]:
     """Families present in ``cells`` that the table does not declare (at most a few)."""
     declared = declared_families(spark, name)
