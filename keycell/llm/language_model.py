@@ -1,12 +1,16 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both are bigram models over one vocabulary, with the same smoothing and counts brought to the same
-total, so that they differ only in what the texts say. A document's score is the mean difference
-of the two losses over its tokens: the lower, the more it reads like the target.
-
-A text's loss is a sum over its terms: each word, each word that another one follows, and each
-bigram. The models are a table with the two losses of every term. Frequent terms are sent to all
-tasks; the others, of which there may be any number, are joined to the texts' rare terms.
+Both models share one vocabulary, and background counts are scaled to the size of the target, so that
+they differ only in what the texts say. A text is its words with an edge on both sides. The loss of
+each word, and of the edge that ends the text, is the mean of two: that of a unigram model with one
+count added for each word, and that of a bigram model with PRIOR counts spread over the vocabulary. A
+document's score is the mean difference of the two models' losses: the lower, the more it reads like
+the target.
+
+No text is scored by its own words: its counts are first taken off both models. So a term that occurs
+in one text only adds nothing, and the models need no entry for it. Terms are words and pairs of
+neighbouring words. Those that make up a fixed share of all text are sent to every task; the others,
+whose number grows with the corpus, are joined to the texts.
 """
 
 from __future__ import annotations
@@ -15,174 +19,121 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keycell.llm.shared import discard, key_filter, may_contain, packed, saved, unpacked
+from keycell.llm.shared import packed, saved, unpacked
 from keycell.llm.words import blocks, hash_words
 
-LEAST_COUNT = 3  # occurrences that a word or bigram needs to have an entry of its own
-PRIOR = 50.0  # weight, in tokens, of the unigram model in the bigram model
-SENT_TERMS = 1 << 20  # most frequent terms that every task holds; scores don't depend on it
-STEPS = 8  # steps for each doubling of the count, when the least count of those is chosen
-
+PRIOR = 50.0  # counts that the bigram model spreads over all words that may follow one
+SHARE = 1 << 22  # every task holds the terms that occur once in so many words: 2 * SHARE at most
+EDGE = np.uint64(0)  # stands for the word before the first and after the last one
 
-def followers(starts: np.ndarray) -> np.ndarray:
-    """Places of the words that have one before them in their text."""
-    follows = np.ones(starts[-1], bool)
-    follows[starts[:-1][starts[:-1] < starts[-1]]] = False
-    return np.flatnonzero(follows)
 
+def term_keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words and of all pairs, and the text of each; texts without words have none.
 
-def bigram_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return before ^ (words << np.uint64(1))
+    An edge begins each text, so there are as many pairs as words. Keys of words are even, those of
+    pairs odd.
+    """
+    words, starts = hash_words(texts)
+    lengths = np.diff(starts)
+    filled = np.flatnonzero(lengths)
+    words = np.insert(words & ~np.uint64(1), starts[filled], EDGE)
+    pairs = words ^ (np.append(words[1:], EDGE) << np.uint64(1)) | np.uint64(1)
+    return words.view(np.int64), pairs.view(np.int64), np.repeat(filled, lengths[filled] + 1)
 
 
 def _counts(docs: DataFrame) -> DataFrame:
-    """Target and total counts of all words (``before`` is NULL) and of the bigrams with an entry.
+    """Target and total counts of all words, and of the pairs that occur twice or more.
 
     Every text is counted; each task adds up its own counts before the shuffle.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
-            words, starts = hash_words(texts)
-            target = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64), np.diff(starts))
-            second = followers(starts)
-            for keys, at in ((words, np.arange(len(words))), (bigram_keys(words[second - 1], words[second]), second)):
-                _, first, place, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-                n_target = np.bincount(place, weights=target[at], minlength=len(n)).astype(np.int64)
-                single = np.full(len(n), at is not second)
-                before = words[at[first] - 1].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before, mask=single), pa.array(words[at[first]].view(np.int64)), pa.array(n_target), pa.array(n)],
-                    names=["before", "word", "n_target", "n"],
-                )
+            words, pairs, owner = term_keys(texts)
+            target = batch.column(0).to_numpy(zero_copy_only=False)[owner].astype(np.int64)
+            for terms in (words, pairs):
+                keys, place, n = np.unique(terms, return_inverse=True, return_counts=True)
+                n_target = np.bincount(place, weights=target, minlength=len(n)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n_target), pa.array(n)], names=["key", "n_target", "n"])
 
     return (
-        docs.mapInArrow(count, "before bigint, word bigint, n_target bigint, n bigint")
-        .groupBy("before", "word").agg(F.sum("n_target").alias("n_target"), F.sum("n").alias("n"))
-        .filter(F.isnull("before") | (F.col("n") >= LEAST_COUNT))
-    )
-
-
-def _terms(counts: DataFrame) -> tuple[DataFrame, list[float]]:
-    """What each term adds to the losses of both models, and the loss of a word without entry.
-
-    With P(word | before) = (pairs + PRIOR * share) / (seen + PRIOR), a word adds the loss of its
-    share, a word before another one log(1 + seen / PRIOR), and a known bigram
-    -log(1 + pairs / (PRIOR * share)). Words are given relative to one without entry.
-    """
-    words = counts.filter("before IS NULL")
-    pairs = counts.filter("before IS NOT NULL")
-    entry = F.col("n") >= LEAST_COUNT
-    total = words.agg(
-        F.count_if(entry).alias("size"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_target", "n")],
-        *[F.coalesce(F.sum(F.when(~entry, F.col(c))), F.lit(0)).alias(f"rare_{c}") for c in ("n_target", "n")],
-    ).first()
-    both = total["n_target"] and total["n"]
-    scales = {"n_target": 1.0, "n": total["n_target"] / total["n"] if both else 1.0}  # both models weigh as much as the target
-    names = {"n_target": "target", "n": "background"}
-    rest = {c: (total[f"rare_{c}"] * s + 1) / (total[c] * s + total["size"] + 1) for c, s in scales.items()}
-
-    def share(c: str) -> Column:
-        return (F.col(c) * scales[c] + 1) / (total[c] * scales[c] + total["size"] + 1)
-
-    shares = words.filter(entry).select("word", "n", *[share(c).alias(names[c]) for c in scales])
-    single = shares.select(F.col("word").alias("key"), "n", *[(-F.log(F.col(names[c]) / rest[c])).alias(names[c]) for c in scales])
-    seen = pairs.groupBy("before").agg(*[F.sum(c).alias(c) for c in scales])
-    first = seen.select(
-        F.bitwise_not("before").alias("key"), "n", *[F.log1p(F.col(c) * scales[c] / PRIOR).alias(names[c]) for c in scales]
-    )
-    known = pairs.join(shares.drop("n"), "word").select(
-        F.col("before").bitwiseXOR(F.shiftleft("word", 1)).alias("key"), "n",
-        *[(-F.log1p(F.col(c) * scales[c] / (PRIOR * F.col(names[c])))).alias(names[c]) for c in scales],
+        docs.mapInArrow(count, "key bigint, n_target bigint, n bigint")
+        .groupBy("key").agg(F.sum("n_target").alias("n_target"), F.sum("n").alias("n"))
+        .filter("n > 1 OR key % 2 = 0")
     )
-    return single.unionByName(first).unionByName(known), [-float(np.log(rest[c])) for c in scales]
-
-
-def _least_sent(terms: DataFrame) -> int:
-    """Least count of a term so that no more than SENT_TERMS terms have it."""
-    step = F.floor(F.log2("n") * STEPS).alias("step")
-    sizes = sorted(terms.groupBy(step).count().collect(), reverse=True)
-    room, least = SENT_TERMS, None
-    for step, size in sizes:
-        room -= size
-        if room < 0:
-            break
-        least = step
-    return int(np.ceil(2 ** (least / STEPS) - 1e-6)) if least is not None else 1 << 62
 
 
 def cross_entropy_difference(docs: DataFrame, target: str = "target", text: str = "text") -> DataFrame:
     """Replace the text by ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
-    The target model learns from all rows whose column ``target`` is true, the background model
-    from all rows. Every word and bigram that occurs LEAST_COUNT times has an entry, however many
-    there are; rarer words share one, and rarer bigrams back off to their words. Losses are means
-    per word in nats; ``score`` is the mean of their differences, target minus background. Texts
-    without words (NULL, empty, blank) have NULL losses and scores. NULL in ``target`` counts as
-    false; repeated rows count as often as they occur. With no target row at all the target model
-    knows nothing and is uniform. Existing columns of these names are replaced.
+    The target model learns from all other rows whose column ``target`` is true, the background model
+    from all other rows. Every word and pair counts, however rare. Losses are means in nats;
+    ``score`` is the mean of their differences, target minus background. Texts without words (NULL,
+    empty, blank) have NULL losses and scores. NULL in ``target`` counts as false; repeated rows count
+    as often as they occur. With no target row at all the target model knows nothing and is uniform. An
+    empty table gives an empty result. Existing columns of these names are replaced.
     """
     spark = docs.sparkSession
     row, others = packed(docs, text, "n_tokens", "target_loss", "background_loss", "score")
-    marked = docs.select(F.coalesce(docs[target], F.lit(False)).alias("target"), docs[text].alias("text"))
-    counts, counts_path = saved(_counts(marked), "ngram-counts")
-    terms, unknown = _terms(counts)
-    terms, _ = saved(terms, "model-terms")
-    discard(spark, counts_path)
-    least = _least_sent(terms)
-    sent = terms.filter(F.col("n") >= least).drop("n").toArrow().sort_by("key")
-    joined = terms.filter(F.col("n") < least).drop("n")
-    shared = spark.sparkContext.broadcast(
-        (sent["key"].to_numpy(), [sent[c].to_numpy() for c in ("target", "background")], key_filter(joined, "key"))
-    )
+    marked = F.coalesce(docs[target], F.lit(False)).alias("target")
+    counts, _ = saved(_counts(docs.select(marked, docs[text].alias("text"))), "term-counts")
+    size, all_target, total = counts.filter("key % 2 = 0").agg(
+        F.count("*"), F.coalesce(F.sum("n_target"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))
+    ).first()
+    scale = all_target / total if all_target else 1.0  # the background weighs as much as the target
+    least = max(2, -(-total // SHARE))
+    sent = counts.filter(F.col("n") >= least).toArrow().sort_by("key")
+    shared = spark.sparkContext.broadcast([sent[c].to_numpy() for c in ("key", "n_target", "n")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, losses, bits = shared.value
+        known, known_target, known_all = shared.value
         for batch, texts in blocks(batches, "text"):
-            words, starts = hash_words(texts)
-            lengths, second = np.diff(starts), followers(starts)
-            owner = np.repeat(np.arange(len(texts)), lengths)
-            sums = [lengths * loss for loss in unknown]
-            keys, owners = [], []
-            for key, own in (
-                (words, owner), (~words[second - 1], owner[second]), (bigram_keys(words[second - 1], words[second]), owner[second]),
-            ):
-                key = key.view(np.int64)
-                at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
-                found = known[at] == key if len(known) else np.zeros(len(key), bool)
-                for i in range(2):
-                    sums[i] = sums[i] + np.bincount(own[found], weights=losses[i][at[found]], minlength=len(texts))
-                left = np.flatnonzero(~found)
-                left = left[may_contain(bits, key[left])]
-                keys.append(key[left])
-                owners.append(own[left])
-            key, own = np.concatenate(keys), np.concatenate(owners)
-            order = np.lexsort((key, own))
-            key, own = key[order], own[order]
-            first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (own[1:] != own[:-1])))[: len(key)])
-            rare = pa.StructArray.from_arrays([pa.array(key[first]), pa.array(np.diff(first, append=len(key)))], names=["key", "n"])
-            offsets = pa.array(np.searchsorted(own[first], np.arange(len(texts) + 1)).astype(np.int32))
+            words, pairs, owner = term_keys(texts)
+            flags = batch.column(2).to_numpy(zero_copy_only=False)
+            events = np.bincount(owner, minlength=len(texts))
+            rest = [all_target - events * flags, (total - events) * scale]  # words of the other texts
+            sums = [events * (np.log(r + size) + np.log(size)) / 2 if size else events * 0.0 for r in rest]
+            keys, owners = np.concatenate([words, pairs]), np.concatenate([owner, owner])
+            order = np.lexsort((keys, owners))
+            keys, owners = keys[order], owners[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+            first = np.flatnonzero(new)
+            n, keys, owners = np.diff(first, append=len(keys)), keys[first], owners[first]
+            at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+            found = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+            at, m, own, pair = at[found], n[found], owners[found], keys[found] % 2 == 1
+            for i, c in enumerate((known_target[at] - m * flags[own], (known_all[at] - m) * scale)):
+                added = np.where(pair, -np.log1p(c * size / PRIOR), np.log1p(c / PRIOR) - np.log1p(c)) * m / 2
+                sums[i] = sums[i] + np.bincount(own, weights=added, minlength=len(texts))
+            keys, n, owners = keys[~found], n[~found], owners[~found]
+            rare = pa.StructArray.from_arrays([pa.array(keys), pa.array(n)], names=["key", "m"])
+            offsets = pa.array(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(lengths), *map(pa.array, sums), pa.ListArray.from_arrays(offsets, rare)],
-                names=["row", "row_id", "n_tokens", "target", "background", "rare"],
+                [*batch.columns[:3], pa.array(events), *map(pa.array, sums), pa.ListArray.from_arrays(offsets, rare)],
+                names=["row", "row_id", "target", "events", "target_sum", "background_sum", "rare"],
             )
 
-    added = StructType.fromDDL("n_tokens bigint, target double, background double, rare array<struct<key: bigint, n: bigint>>")
-    texts = docs.select(row, F.monotonically_increasing_id().alias("row_id"), docs[text].alias("text"))
+    added = StructType.fromDDL("events bigint, target_sum double, background_sum double, rare array<struct<key: bigint, m: bigint>>")
+    texts = docs.select(row, F.monotonically_increasing_id().alias("row_id"), marked, docs[text].alias("text"))
     partly, _ = saved(texts.mapInArrow(score, StructType([*texts.schema.fields[:-1], *added])), "frequent-terms")
-    rest = (
-        partly.select("row_id", F.inline("rare")).join(joined, "key").groupBy("row_id")
-        .agg(*[F.sum(F.col("n") * F.col(c)).alias(f"rare_{c}") for c in ("target", "background")])
-    )
-    means = [
-        F.when(F.col("n_tokens") > 0, (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))) / F.col("n_tokens")).alias(f"{c}_loss")
+    rare = partly.select("row_id", "target", F.inline("rare")).join(counts.filter(F.col("n") < least), "key")
+    others_count = {
+        "rare_target": F.col("n_target") - F.when(F.col("target"), F.col("m")).otherwise(0),
+        "rare_background": (F.col("n") - F.col("m")) * scale,
+    }
+    rest = rare.groupBy("row_id").agg(*[
+        F.sum(F.when(F.col("key") % 2 == 0, F.log1p(c / PRIOR) - F.log1p(c)).otherwise(-F.log1p(c * size / PRIOR)) * F.col("m") / 2).alias(name)
+        for name, c in others_count.items()
+    ])
+    losses = [
+        F.when(F.col("events") > 0, (F.col(f"{c}_sum") + F.coalesce(f"rare_{c}", F.lit(0.0))) / F.col("events")).alias(f"{c}_loss")
         for c in ("target", "background")
     ]
-    return (
-        partly.drop("rare").join(rest, "row_id", "left").select("row", "n_tokens", *means)
-        .select(*unpacked(others), "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
+    n_tokens = F.greatest(F.col("events") - 1, F.lit(0)).alias("n_tokens")
+    return partly.drop("rare").join(rest, "row_id", "left").select("row", n_tokens, *losses).select(
+        *unpacked(others), "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score")
     )
