@@ -10,12 +10,14 @@ the target.
 No text is scored by its own words: its counts are first taken off both models. So a term that occurs
 in one text only adds nothing, and the models need no entry for it. Terms are words and pairs of
 neighbouring words. Those that make up a fixed share of all text are sent to every task; the others,
-whose number grows with the corpus, are joined to the texts.
+whose number grows with the corpus, are joined to the texts in PASSES passes, each for a part of the
+keys, so that only that part of a corpus's terms is shuffled at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from keycell.llm.words import blocks, hash_words
 
 PRIOR = 50.0  # counts that the bigram model spreads over all words that may follow one
 SHARE = 1 << 22  # every task holds the terms that occur once in so many words: 2 * SHARE at most
+PASSES = 4
 EDGE = np.uint64(0)  # stands for the word before the first and after the last one
 
 
@@ -110,30 +113,39 @@ def cross_entropy_difference(docs: DataFrame, target: str = "target", text: str
                 added = np.where(pair, -np.log1p(c * size / PRIOR), np.log1p(c / PRIOR) - np.log1p(c)) * m / 2
                 sums[i] = sums[i] + np.bincount(own, weights=added, minlength=len(texts))
             keys, n, owners = keys[~found], n[~found], owners[~found]
-            rare = pa.StructArray.from_arrays([pa.array(keys), pa.array(n)], names=["key", "m"])
-            offsets = pa.array(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(events), *map(pa.array, sums), pa.ListArray.from_arrays(offsets, rare)],
-                names=["row", "row_id", "target", "events", "target_sum", "background_sum", "rare"],
-            )
-
-    added = StructType.fromDDL("events bigint, target_sum double, background_sum double, rare array<struct<key: bigint, m: bigint>>")
+            rare = []
+            for i in range(PASSES):
+                own = np.flatnonzero((keys >> 1) % PASSES == i)
+                terms = pa.StructArray.from_arrays([pa.array(keys[own]), pa.array(n[own])], names=["key", "m"])
+                offsets = np.searchsorted(owners[own], np.arange(len(texts) + 1)).astype(np.int32)
+                rare.append(pa.ListArray.from_arrays(pa.array(offsets), terms))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(events), *map(pa.array, sums), *rare], names=names)
+
+    rare_columns = [f"rare{i} array<struct<key: bigint, m: bigint>>" for i in range(PASSES)]
+    added = StructType.fromDDL(", ".join(["events bigint, target_sum double, background_sum double", *rare_columns]))
     texts = docs.select(row, F.monotonically_increasing_id().alias("row_id"), marked, docs[text].alias("text"))
-    partly, _ = saved(texts.mapInArrow(score, StructType([*texts.schema.fields[:-1], *added])), "frequent-terms")
-    rare = partly.select("row_id", "target", F.inline("rare")).join(counts.filter(F.col("n") < least), "key")
+    schema = StructType([*texts.schema.fields[:-1], *added])
+    names = schema.names
+    partly, _ = saved(texts.mapInArrow(score, schema), "frequent-terms")
     others_count = {
         "rare_target": F.col("n_target") - F.when(F.col("target"), F.col("m")).otherwise(0),
         "rare_background": (F.col("n") - F.col("m")) * scale,
     }
-    rest = rare.groupBy("row_id").agg(*[
+    sums = [
         F.sum(F.when(F.col("key") % 2 == 0, F.log1p(c / PRIOR) - F.log1p(c)).otherwise(-F.log1p(c * size / PRIOR)) * F.col("m") / 2).alias(name)
         for name, c in others_count.items()
-    ])
+    ]
+    passes = []
+    for i in range(PASSES):
+        entries = counts.filter(F.col("n") < least).filter(F.pmod(F.shiftright("key", 1), F.lit(PASSES)) == i)
+        joined = partly.select("row_id", "target", F.inline(f"rare{i}")).join(entries, "key")
+        passes.append(saved(joined.groupBy("row_id").agg(*sums), "rare-terms")[0])
+    rest = reduce(DataFrame.unionByName, passes).groupBy("row_id").agg(*[F.sum(c).alias(c) for c in others_count])
     losses = [
         F.when(F.col("events") > 0, (F.col(f"{c}_sum") + F.coalesce(f"rare_{c}", F.lit(0.0))) / F.col("events")).alias(f"{c}_loss")
         for c in ("target", "background")
     ]
     n_tokens = F.greatest(F.col("events") - 1, F.lit(0)).alias("n_tokens")
-    return partly.drop("rare").join(rest, "row_id", "left").select("row", n_tokens, *losses).select(
+    return partly.join(rest, "row_id", "left").select("row", n_tokens, *losses).select(
         *unpacked(others), "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score")
     )
