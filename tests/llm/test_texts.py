@@ -15,7 +15,7 @@ from keycell.llm import near_duplicates
 from keycell.llm.bpe import bpe_round_trip
 from keycell.llm.decontamination import drop_leaks, find_leaks
 from keycell.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
-from keycell.llm.quality import apply_quality_rules
+from keycell.llm.quality import apply_quality_rules, drop_low_quality, order_rules, split_words
 from keycell.llm.token_counts import count_tokens
 from tests.llm.corpus import PASSAGE, SCHEMA, odd_documents, words
 
@@ -150,6 +150,21 @@ def test_quality_statistics_equal_brute_force(docs, none):
         assert r.kept == (r.rejected_by is None) and not (r.base_failed and r.kept)
     assert {r.place for r in rows if r.rejected_by == "symbols"} <= {16}
     assert apply_quality_rules(none).count() == 0
+    kept = drop_low_quality(docs)
+    assert kept.columns == docs.columns and drop_low_quality(none).count() == 0
+    assert sorted(repr(tuple(r)) for r in kept.collect()) == sorted(
+        repr(tuple(r[c] for c in docs.columns)) for r in rows if r.kept
+    )
+
+
+def test_rules_are_ordered_by_rejections_per_cost(spark):
+    texts = spark.range(2_000).selectExpr("repeat('word ', int(id % 20)) AS text")
+    rules = {
+        "never": "n_words < 0",
+        "costly": "aggregate(sequence(1, 10000 + n_words), 0L, (a, x) -> a + x) > 0",
+        "cheap": "n_words % 2 = 0",
+    }
+    assert order_rules(split_words(texts).drop("row"), rules) == ["cheap", "costly", "never"]
 
 
 def test_variety_does_not_fall_with_length(spark):
