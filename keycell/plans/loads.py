@@ -28,7 +28,7 @@ from keycell.plans.guests import HASHED_FAMILY, stage_hashed, stage_natural
 from keycell.sources.delimited import parse_lines, read_lines, scan_delimited, typed_columns
 from keycell.tables import catalog
 from keycell.tables import cells as cell_tables
-from keycell.tables import keyed
+from keycell.tables import indexes, keyed
 from keycell.tables import sequences as seq_tables
 from keycell.tables.storage import checkpoint_root, run_folder
 
@@ -166,6 +166,35 @@ def apply_keyed_changes(spark: SparkSession, target: str, changes: DataFrame) ->
     return LoadReport(target, True, _observed(obs), quarantine_path=qpath)
 
 
+def apply_indexed_changes(spark: SparkSession, target: str, index: str, changes: DataFrame) -> LoadReport:
+    """Apply a change log to a keyed table and then to a secondary index of it."""
+    before = catalog.table_location(spark, target)
+    report = apply_keyed_changes(spark, target, changes)
+    indexes.refresh_index(spark, index, changes, since=before)
+    return report
+
+
+def erase_deleted_rows(spark: SparkSession, target: str, cells: str, changes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Erase for good what a change log deleted: from all versions of a keyed table and from its cells.
+
+    Keys that the latest version has again stay. Returns one row per erased key, with ``rows_removed``
+    (versions that held it) and ``cells_removed``, and the unused folders of earlier runs that still hold
+    erased rows, for their owner to delete. Running it again finds nothing more to remove.
+    """
+    key = keyed.key_columns(spark, target)[0]
+    deleted = changes.filter((F.col("op") == "DELETE") & F.col(key).isNotNull()).select(key).distinct()
+    path = run_folder(spark, "keys-to-erase")
+    deleted.join(spark.table(target), key, "left_anti").write.parquet(path)
+    gone = spark.read.parquet(path)
+    rows, old_rows = keyed.erase_rows(spark, target, gone)
+    found, old_cells = cell_tables.erase_rows(spark, cells, gone.select(natural_rowkey(key).alias("rowkey")))
+    report = (
+        gone.join(rows, key, "left").withColumn("rowkey", natural_rowkey(key)).join(found, "rowkey", "left")
+        .select(key, F.coalesce("versions", F.lit(0)).alias("rows_removed"), F.coalesce("cells", F.lit(0)).alias("cells_removed"))
+    )
+    return report, old_rows + old_cells
+
+
 # ---------------------------------------------------------------- cell loads
 
 def load_cells_natural(

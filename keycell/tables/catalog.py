@@ -24,6 +24,7 @@ PROP_KIND = "keycell.kind"
 PROP_ROOT = "keycell.root"
 KEPT_VERSIONS = 3  # that cleaning up leaves to running readers
 PROGRESS = "_streams.json"  # in a version folder; readers of tables skip names with an underscore
+REPLACED = "replaced versions"  # entry of that file: folders that others have taken the place of
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -121,6 +122,13 @@ def write_new_version(
     bucket columns first so that each bucket is one file.
     """
     folder = new_version_folder(spark, name)
+    _write_contents(spark, name, contents, folder, cluster)
+    switch_to(spark, name, folder, progress)
+    return folder
+
+
+def _write_contents(spark: SparkSession, name: str, contents: DataFrame, folder: str, cluster: bool) -> None:
+    """Write rows with the types and, for a bucketed table, in the buckets of the table."""
     # Values that do not fit the table's types fail here, before the table is switched.
     rows = contents.select(*[
         F.col(quote_ident(f.name)).cast(f.dataType).alias(f.name) if contents.schema[f.name].dataType != f.dataType
@@ -142,8 +150,6 @@ def write_new_version(
             .option("path", folder).mode("errorifexists").saveAsTable(staging)
         )
         spark.sql(f"DROP TABLE {quote_ident(staging)}")
-    switch_to(spark, name, folder, progress)
-    return folder
 
 
 def new_version_folder(spark: SparkSession, name: str) -> str:
@@ -166,7 +172,9 @@ def switch_to(spark: SparkSession, name: str, folder: str, progress: dict[str, d
 def version_folders(spark: SparkSession, name: str) -> list[str]:
     """Folders of the table's complete versions that are still stored, oldest first."""
     root = table_properties(spark, name)[PROP_ROOT]
+    replaced = stream_progress(spark, name).get(REPLACED, {})
     found = [f"{root}/{folder}" for folder in list_folders(spark, root) if version_of(folder)]
+    found = [folder for folder in found if folder not in replaced]
     return sorted((f for f in found if path_exists(spark, f"{f}/{PROGRESS}")), key=version_of)
 
 
@@ -182,16 +190,39 @@ def table_versions(spark: SparkSession, name: str) -> DataFrame:
     )
     if not folders:
         return listed.select("version", F.lit(0).cast("bigint").alias("row_count"), "is_current", "path")
-    number = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d{6})-[0-9a-f]+/[^/]*$", 1).cast("bigint")
-    counts = (
-        spark.read.schema(spark.table(name).schema).parquet(*folders)
-        .groupBy(number.alias("version")).agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    counts = rows_of_versions(spark, name).groupBy("version").agg(F.count(F.lit(1)).alias("row_count"))
     return listed.join(counts, "version", "left").select(
         "version", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "is_current", "path"
     )
 
 
+def rows_of_versions(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of all stored versions, with the number of theirs in the column ``version``."""
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d{6})-[0-9a-f]+/[^/]*$", 1).cast("bigint")
+    schema, folders = spark.table(name).schema, version_folders(spark, name)
+    stored = spark.read.schema(schema).parquet(*folders) if folders else None
+    return spark.table(name).withColumn("version", F.lit(0)) if stored is None else stored.withColumn("version", number)
+
+
+def replace_versions(spark: SparkSession, name: str, contents: dict[str, DataFrame], cluster: bool = False) -> list[str]:
+    """Give stored versions (by folder) other contents, under their old numbers.
+
+    The old folders are deleted as far as this run made them. Returns the others, which no version of
+    the table uses any more, for their owner to delete.
+    """
+    made = {}
+    for old, rows in contents.items():
+        made[old] = run_folder(spark, f"v{version_of(old):06d}", table_properties(spark, name)[PROP_ROOT])
+        _write_contents(spark, name, rows, made[old], cluster)
+    current = table_location(spark, name)
+    latest = next((f for f in version_folders(spark, name) if current.endswith(f)), current)
+    for old, new in made.items():
+        write_text(spark, f"{new}/{PROGRESS}", read_text(spark, f"{old}/{PROGRESS}") or "{}")
+    replaced = {**stream_progress(spark, name).get(REPLACED, {}), **made}
+    switch_to(spark, name, made.get(latest, latest), {REPLACED: replaced})
+    return [old for old in made if not remove_own_folder(spark, old)]
+
+
 def remove_old_versions(spark: SparkSession, name: str, keep: int = KEPT_VERSIONS) -> list[str]:
     """Delete all but the last ``keep`` versions, as far as this run wrote them.
 

@@ -159,6 +159,31 @@ def delete_rows(spark: SparkSession, name: str, rowkeys: DataFrame) -> str:
     return catalog.write_new_version(spark, name, remaining.sortWithinPartitions(*COORDINATE))
 
 
+def erase_rows(spark: SparkSession, name: str, rowkeys: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Remove all cells of these row keys from every stored version, and the files that held them.
+
+    Returns the row keys found, with ``cells``, the number that the latest version had of each, and the
+    unused folders of earlier runs that still hold such cells (see ``catalog.replace_versions``).
+    """
+    keys = rowkeys.select(F.col(rowkeys.columns[0]).alias("rowkey")).filter("rowkey IS NOT NULL").distinct()
+    latest = catalog.version_of(catalog.table_location(spark, name))
+    stored, path = catalog.rows_of_versions(spark, name).select("version", "rowkey"), run_folder(spark, "erased")
+    hits = stored.join(keys, "rowkey").groupBy("version", "rowkey").agg(F.count("*").alias("cells"))
+    hits.write.parquet(path)
+    found = spark.read.schema(hits.schema).parquet(path)
+    touched = {r[0] for r in found.select("version").distinct().collect()}
+    rest = {}
+    for folder in catalog.version_folders(spark, name):
+        if catalog.version_of(folder) in touched:
+            cells = spark.read.schema(spark.table(name).schema).parquet(folder)
+            cells, gone = _by_region_bucket(spark, name, cells, keys)
+            remaining = cells.join(gone, ["slot", "rowkey"], "left_anti").select(*CELL_COLUMNS)
+            rest[folder] = remaining.sortWithinPartitions(*COORDINATE)
+    left = catalog.replace_versions(spark, name, rest) if rest else []
+    counts = F.sum(F.when(F.col("version") == latest, F.col("cells")).otherwise(0)).alias("cells")
+    return found.groupBy("rowkey").agg(counts), left
+
+
 def scan_range(cells: DataFrame, start: bytes, stop: bytes = b"") -> DataFrame:
     """Cells with start <= rowkey < stop (bytes unsigned); an empty stop has no upper bound.
 

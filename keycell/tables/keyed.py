@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from keycell.functions.values import column, empty_to_null
 from keycell.operators.dedupe import greatest_per_key
 from keycell.tables import catalog
-from keycell.tables.storage import quote_ident, remove_own_folder
+from keycell.tables.storage import quote_ident, remove_own_folder, run_folder
 
 PROP_KEY = "keycell.primary_key"
 KIND = "keyed"
@@ -256,6 +256,29 @@ def delete_where(spark: SparkSession, name: str, predicate: str) -> str:
     return catalog.write_new_version(spark, name, keep)
 
 
+def erase_rows(spark: SparkSession, name: str, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Remove the rows with these keys from every stored version, and the files that held them.
+
+    ``keys`` has the table's key columns and must not depend on the table's files. Returns the keys
+    found, with ``versions``, the number of versions that held each, and the folders of earlier runs that
+    still hold such rows and are no longer used (see ``catalog.replace_versions``). Versions without any
+    of the keys keep their files.
+    """
+    key = key_columns(spark, name)
+    keys = keys.select(*map(column, key)).distinct()
+    hits, path = catalog.rows_of_versions(spark, name).select("version", *map(column, key)).join(keys, key), run_folder(spark, "erased")
+    hits.write.parquet(path)
+    found = spark.read.schema(hits.schema).parquet(path)
+    touched = {r[0] for r in found.select("version").distinct().collect()}
+    schema = spark.table(name).schema
+    rest = {
+        folder: spark.read.schema(schema).parquet(folder).join(keys, key, "left_anti").select(*map(column, schema.names))
+        for folder in catalog.version_folders(spark, name) if catalog.version_of(folder) in touched
+    }
+    left = catalog.replace_versions(spark, name, rest, cluster=True) if rest else []
+    return found.groupBy(*map(column, key)).agg(F.count_distinct("version").alias("versions")), left
+
+
 def drop_table(spark: SparkSession, name: str) -> bool:
     """Drop a table and the data folders this package wrote for it. Missing is no error.
 
