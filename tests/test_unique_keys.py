@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from keycell.operators import unique_keys
 from keycell.operators.unique_keys import candidate_keys, smallest_unrefuted
 
 
@@ -31,6 +32,20 @@ def test_keys_equal_brute_force(spark, seed):
         assert sorted((r.key_columns, r.has_nulls) for r in candidate_keys(df, sampled).collect()) == _brute_force(rows, columns)
 
 
+def test_keys_are_the_same_when_the_table_is_searched_in_parts(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(i // 3, i % 3, draw.randrange(40), None if i % 7 else i) for i in range(240)]
+    monkeypatch.setattr(unique_keys, "PART_ROWS", 80)
+    monkeypatch.setattr(unique_keys, "TASK_TESTS", 100)
+    df = spark.createDataFrame(rows + rows[:9], "a int, b int, c int, d int")
+    assert sorted((r.key_columns, r.has_nulls) for r in candidate_keys(df, 20).collect()) == _brute_force(rows, list("abcd"))
+    assert spark.conf.get(unique_keys.CLEANUP) == "false"
+
+
+def test_sets_are_grouped_by_a_column_with_many_values():
+    assert unique_keys._groups([0b011, 0b110, 0b101], [0.5, 0.001, 0.002]) == [[0b011, 0b110], [0b101]]
+
+
 def test_each_column_is_a_key_of_a_single_row(spark):
     df = spark.createDataFrame([("x", None)] * 3, "a string, b int")
     assert sorted(map(tuple, candidate_keys(df).collect())) == [(["a"], False), (["b"], True)]
