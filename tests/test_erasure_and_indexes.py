@@ -50,6 +50,15 @@ def test_index_agrees_with_the_table_after_every_batch(spark, guests):
     assert _rows(spark.table(index)) == [(" ", "e", "Eve")]
 
 
+def test_small_batches_share_a_write(spark, guests):
+    index = f"index_{uuid.uuid4().hex[:8]}"
+    indexes.create_index(spark, index, guests, "MOBILE", ["NAME"], checkpoint_root(spark))
+    log = [(i, i, None, "UPSERT", "abc"[i % 3], [("MOBILE", str(i))]) for i in range(6)] + [(3, 6, None, "UPSERT", "a", [("MOBILE", "late")])]
+    reports = loads.apply_indexed_batches(spark, guests, index, spark.createDataFrame(log, CHANGES), share=0.5)
+    assert [r.counts["change_rows"] for r in reports] == [3, 3, 1]  # the last one has an earlier change_id
+    assert _rows(spark.table(index)) == [(" ", "e", None), ("4", "b", "Bob"), ("5", "c", "Cy"), ("7", "f", "Flo"), ("late", "a", "Ann")]
+
+
 def test_erased_rows_are_in_no_version_and_no_file(spark, guests):
     table = f"cells_{uuid.uuid4().hex[:8]}"
     cells.create_cell_table(spark, table, ["x", "y"], [b"", b"c"], checkpoint_root(spark))
