@@ -372,12 +372,15 @@ def region_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     The cells are staged as files and read back, so the profile measures what a load writes.
     """
     staged = _staged_hashed_cells(spark, data_dir, None)
-    return staged.groupBy("region").agg(
-        F.count_distinct("rowkey").alias("keys"),
-        F.count(F.lit(1)).alias("cells"),
-        F.sum(F.length("value")).cast("bigint").alias("value_bytes"),
-        F.min("rowkey").alias("min_key"),
-        F.max("rowkey").alias("max_key"),
+    # Integers are aggregated by hash; the least and greatest byte strings would have all cells sorted.
+    key = F.conv(F.hex("rowkey"), 16, 10).cast("bigint").alias("key")
+    keys = staged.groupBy("region", key).agg(F.count("*").alias("cells"), F.sum(F.length("value")).alias("bytes"))
+    return keys.groupBy("region").agg(
+        F.count("*").alias("keys"),
+        F.sum("cells").alias("cells"),
+        F.sum("bytes").alias("value_bytes"),
+        uint32_bytes(F.min("key")).alias("min_key"),
+        uint32_bytes(F.max("key")).alias("max_key"),
     )
 
 
