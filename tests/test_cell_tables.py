@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from keycell.columns import GUEST_KEYED_COLUMNS
+from keycell.operators.cells import rows_to_cells
 from keycell.plans import loads
 from keycell.plans.guests import guest_master, guest_profiles, stage_natural
 from keycell.tables import catalog
@@ -107,3 +108,16 @@ def test_drop_after_bulk_load_removes_staged_data(spark, scratch):
     assert os.path.isdir(local)
     assert keyed.drop_table(spark, t)
     assert not os.path.exists(local)
+
+
+def test_merge_takes_the_slots_that_rows_brought(spark):
+    # Made-up rows; their key's region bucket is found before they become cells.
+    t = _name()
+    cell_tables.create_cell_table(spark, t, ["info"], STARTS, checkpoint_root(spark))
+    rows = spark.createDataFrame([(bytearray(str(i).encode()), "a", None) for i in range(20)], "rowkey binary, x string, y string")
+    placed = rows_to_cells(cell_tables.with_slots(spark, t, rows), "rowkey", ["x", "y"], carry=["slot"])
+    merged = cell_tables.merged_cells(spark, t, placed)
+    plain = cell_tables.merged_cells(spark, t, rows_to_cells(rows, "rowkey", ["x", "y"]))
+    assert merged.count() == 40 and merged.exceptAll(plain).count() == 0
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Sort [") == 1
