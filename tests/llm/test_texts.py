@@ -16,7 +16,9 @@ from keycell.llm.bpe import bpe_round_trip
 from keycell.llm.decontamination import drop_leaks, find_leaks
 from keycell.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
 from keycell.llm.quality import apply_quality_rules, drop_low_quality, order_rules, split_words
+from keycell.llm.shared import saved
 from keycell.llm.token_counts import count_tokens
+from keycell.tables.storage import path_exists
 from tests.llm.corpus import PASSAGE, SCHEMA, odd_documents, words
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -129,6 +131,28 @@ def test_pairs_at_the_threshold_are_found_in_deep_trees(spark, monkeypatch):
     assert result.filter("component_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_tree_levels_keep_only_crowded_sets_and_are_deleted(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 4)
+    written = []
+
+    def counted(df, purpose):
+        table, path = saved(df, purpose)
+        written.append((purpose, path, table.count()))
+        return table, path
+
+    monkeypatch.setattr(near_duplicates, "saved", counted)
+    family = [words(200, 70).split() for _ in range(10)]  # ten near copies among 200 unlike texts
+    for i, text in enumerate(family):
+        text[20 * i] = f"new{i}"
+    rows = list(enumerate([*map(" ".join, family), *(words(50, 9000 + i) for i in range(200))]))
+    result = link_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), percent=85)
+    assert {(r.doc_id, r.component_id) for r in result.collect()} == {(i, 0 if i < 10 else i) for i, _ in rows}
+    left = {purpose for purpose, path, _ in written if path_exists(spark, path)}
+    assert left == {"shapes", "components"}
+    levels = [n for purpose, _, n in written if purpose == "crowded-sets"]
+    assert levels and max(levels) <= 10
+
+
 def test_marks_miss_fewer_pairs_than_recall_allows():
     for similarity in (0.8, 0.85):
         equal = np.random.default_rng(3).binomial(near_duplicates.MARKS, similarity, 2_000_000) / near_duplicates.MARKS
