op2_toxicity: look up the words of a block of texts once

Symptom: Scoring and training took 1,227 CPU seconds per GB of input, nearly all of it in Python; JVM and GC had little part in it.
Evidence: In a profile of the classifier over 20 MB of text, two thirds of the time went into finding and hashing words, which training repeated for every 32 documents and counting for every single one; most of the rest was row indexing in numpy.
Fix: Words are encoded by Arrow once for a whole block of texts, prefixes that words share are hashed once, rows are fetched with numpy's take, and filters are pooled one width at a time.
Effect: at 0.6 GB of input CPU 717 -> 429 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 5396 -> 2561 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 23.93 -> 23.93 GB, longest task 72 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 349 -> 250 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,26 +38,33 @@ SCORE_STEPS = 10_000  # between 0 and 1, to which scores are rounded to choose t
 LEAST_LABELLED = 30  # documents of a language that a threshold of its own needs
 
 
+def _hashed_rows(words: pa.Array, column: int) -> np.ndarray:
+    """Embedding row of each word or prefix by the hash of this column."""
+    hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False), repeat(column))
+    return np.fromiter(hashes, np.uint64, len(words)) % BUCKETS + column * BUCKETS
+
+
 def word_rows(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Embedding rows of the distinct words, the place of each token's word among them, and starts.
 
     Each text is followed by PADDING empty words, and an empty text has one more. Words are runs of
     ASCII letters and digits and of non-ASCII characters, ignoring the case of A-Z.
     """
-    places: dict[bytes, int] = {b"": 0}
-    tokens: list[int] = []
+    words = [b""]  # so that the empty word has place 0
     starts = [0]
     for text in texts:
-        words = (text or b"").translate(ALPHANUMERIC).split() or [b""]
-        tokens += [places.setdefault(w, len(places)) for w in words]
-        tokens += [0] * PADDING
-        starts.append(len(tokens))
-    rows = np.empty((len(places), 1 + len(PREFIXES)), np.int64)
-    for column, length in enumerate((None, *PREFIXES)):
-        hashes = (xxhash.xxh3_64_intdigest(w[:length], seed=column) for w in places)
-        rows[:, column] = np.fromiter(hashes, np.uint64, len(places)) % BUCKETS + column * BUCKETS
+        words += (text or b"").translate(ALPHANUMERIC).split() or [b""]
+        words += [b""] * PADDING
+        starts.append(len(words) - 1)
+    tokens = pa.array(words, pa.binary()).dictionary_encode()
+    distinct = tokens.dictionary
+    rows = np.empty((len(distinct), 1 + len(PREFIXES)), np.int64)
+    rows[:, 0] = _hashed_rows(distinct, 0)
+    for column, length in enumerate(PREFIXES, start=1):  # many words share a prefix, which is hashed once
+        prefixes = pc.binary_slice(distinct, 0, length).dictionary_encode()
+        rows[:, column] = _hashed_rows(prefixes.dictionary, column)[prefixes.indices.to_numpy()]
     rows[0] = (1 + len(PREFIXES)) * BUCKETS  # the empty word, whose embedding stays zero
-    return rows, np.array(tokens), np.array(starts)
+    return rows, tokens.indices.to_numpy()[1:].astype(np.int64), np.array(starts)
 
 
 class ConvolutionalClassifier:
@@ -92,26 +101,24 @@ class ConvolutionalClassifier:
             x[...] = rest[: x.size].reshape(x.shape)
             rest = rest[x.size :]
 
-    def _responses(self, rows: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        words = self.table[rows].sum(axis=1)
-        out = np.empty((len(tokens), len(self.bias)), np.float32)
+    def _responses(self, words: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """What the filters of each width, one width after another, find at each token."""
         for i, filters in enumerate(self.filters):
-            part = out[:, i * FILTERS : (i + 1) * FILTERS]
-            part[:] = (words @ filters[0])[tokens]
+            out = np.take(words @ filters[0], tokens, axis=0)  # much faster than indexing
             for j in range(1, len(filters)):
-                part[:-j] += (words @ filters[j])[tokens[j:]]
-        for j in range(PADDING):
-            out[starts[1:] - 1 - j] = -np.inf
-        out += self.bias
-        return words, out
+                out[:-j] += np.take(words @ filters[j], tokens[j:], axis=0)
+            for j in range(PADDING):
+                out[starts[1:] - 1 - j] = -np.inf
+            out += self.bias[i * FILTERS : (i + 1) * FILTERS]
+            yield out
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
         """Probability of toxicity of each text."""
         if not texts:
             return np.zeros(0)
         rows, tokens, starts = word_rows(texts)
-        _, responses = self._responses(rows, tokens, starts)
-        pooled = np.maximum(np.maximum.reduceat(responses, starts[:-1]), 0)
+        responses = self._responses(self.table[rows].sum(axis=1), tokens, starts)
+        pooled = np.maximum(np.hstack([np.maximum.reduceat(r, starts[:-1]) for r in responses]), 0)
         return 1 / (1 + np.exp(-np.clip(pooled @ self.output + self.prior, -30, 30).astype(float)))
 
     def weigh(self, rows: np.ndarray, clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int) -> None:
@@ -125,13 +132,16 @@ class ConvolutionalClassifier:
 
     def learn(self, texts: list[bytes | None], labels: np.ndarray) -> None:
         """Go once through the texts, a few at a time; their order should be random."""
+        rows, tokens, starts = word_rows(texts)
         for chosen in np.array_split(np.arange(len(texts)), -(-len(texts) // STEP_DOCUMENTS)):
-            self._step([texts[i] for i in chosen], labels[chosen])
+            ends = starts[chosen[0] : chosen[-1] + 2]
+            met, own = np.unique(tokens[ends[0] : ends[-1]], return_inverse=True)
+            self._step(rows[met], own, ends - ends[0], labels[chosen])
 
-    def _step(self, texts: list[bytes | None], labels: np.ndarray) -> None:
-        """One gradient step (Adagrad) on a few texts."""
-        rows, tokens, starts = word_rows(texts)
-        words, responses = self._responses(rows, tokens, starts)
+    def _step(self, rows: np.ndarray, tokens: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> None:
+        """One gradient step (Adagrad) on a few texts, given as ``word_rows`` does."""
+        words = self.table[rows].sum(axis=1)
+        responses = np.hstack([*self._responses(words, tokens, starts)])
         at = np.array([a + responses[a:b].argmax(axis=0) for a, b in zip(starts[:-1], starts[1:], strict=True)])
         pooled = np.maximum(np.take_along_axis(responses, at, axis=0), 0)
         error = (1 / (1 + np.exp(-np.clip(pooled @ self.output + self.prior, -30, 30))) - labels) / len(labels)
@@ -196,8 +206,9 @@ def _count_rows(texts: DataFrame, model: ConvolutionalClassifier) -> None:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, n_rows), np.int64)
         for batch, block in blocks(batches, "text", limit=SCORED_BYTES):
-            for text, toxic in zip(block, batch.column(1).to_pylist(), strict=True):
-                seen[toxic, np.unique(word_rows([text])[0])] += 1
+            rows, tokens, starts = word_rows(block)
+            for a, b, toxic in zip(starts[:-1], starts[1:], batch.column(1).to_pylist(), strict=True):
+                seen[toxic, rows[tokens[a:b]]] += 1  # numpy adds once to a row that is named repeatedly
         found = np.flatnonzero(seen.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, seen[:, found])], names=["row", "clean", "toxic"])
 
