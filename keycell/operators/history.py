@@ -58,7 +58,7 @@ def table_history(
 
     first = target.select(
         column(key).alias("key"), F.lit(-1).alias("block"), F.lit(None).cast("bigint").alias("change_id"), F.lit(True).alias("alive"),
-        *[F.struct(column(c).alias("value")).alias(v) for c, v in zip(columns, values, strict=True)],
+        *[F.when(column(c).isNotNull(), F.struct(column(c).alias("value"))).alias(v) for c, v in zip(columns, values, strict=True)],
     )
     # What each block of a key leaves behind, and so what the next ones begin with.
     last = events.groupBy("key", "block").agg(
@@ -80,23 +80,26 @@ def table_history(
         F.col(v).isNotNull() & ~F.col(v)["value"].eqNullSafe(F.col(f"old_{v}")["value"]) for v in values
     ], F.lit(False))
     turning = known.filter(F.when(F.col("alive") & was_alive, altered).otherwise(F.col("alive") != was_alive))
-    turning.select("key", "block", "change_id", "alive", *[F.coalesce(v, f"old_{v}").alias(v) for v in values]).unionByName(
-        first
+    # The next turn in the block is known here, where the changes already lie in order.
+    in_block = Window.partitionBy("key", "block").orderBy("change_id")
+    turning.select(
+        "key", "block", "change_id", "alive", F.lead("change_id").over(in_block).alias("next"),
+        *[F.coalesce(v, f"old_{v}").alias(v) for v in values],
+    ).unionByName(first, allowMissingColumns=True).select(
+        "key", "block", "change_id", "alive", "next", *[F.col(v)["value"].alias(v) for v in values]
     ).write.mode("errorifexists").parquet(path)
-    turns = spark.read.parquet(path)
+    turns = spark.read.parquet(path).filter("key IS NOT NULL")
 
     # A version ends at the next turn of its key: in the same block, or the first one of a later block.
     later = Window.partitionBy("key").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     following = (
         turns.groupBy("key", "block").agg(F.min("change_id").alias("first"))
-        .select("key", "block", F.min("first").over(later).alias("following"))
+        .select("key", "block", F.min("first").over(later).alias("following")).filter("following IS NOT NULL")
     )
-    in_block = Window.partitionBy("key", "block").orderBy("change_id")
     return (
-        turns.join(following, ["key", "block"])
-        .withColumn("valid_to", F.coalesce(F.lead("change_id").over(in_block), "following")).filter("alive")
+        turns.filter("alive").join(following, ["key", "block"], "left")
         .select(
-            F.col("key").alias(key), F.col("change_id").alias("valid_from"), "valid_to",
-            *[F.col(v)["value"].alias(c) for c, v in zip(columns, values, strict=True)],
+            F.col("key").alias(key), F.col("change_id").alias("valid_from"), F.coalesce("next", "following").alias("valid_to"),
+            *[F.col(v).alias(c) for c, v in zip(columns, values, strict=True)],
         )
     )

@@ -79,6 +79,23 @@ def test_history_of_guests_equals_fold(spark, scratch):
     assert _sorted(table_history(master, changes, f"{scratch}/turns").collect()) == _sorted(expected)
 
 
+def test_history_of_repeated_and_missing_keys(spark, scratch):
+    rows = spark.createDataFrame([("k", "1", "", None), ("k", "1", "", None), (None, "x", None, None), ("idle", None, "", "z")], SCHEMA)
+    log = [(1, 0, None, "UPSERT", "k", [("A", "2")]), (2, 0, None, "UPSERT", None, [("A", "3")]), (3, 0, None, "DELETE", "k", None)]
+    got = table_history(rows, spark.createDataFrame(log, CHANGES), f"{scratch}/turns", blocks=2)
+    before = ("k", None, 1, "1", "", None)
+    assert _sorted(got.collect()) == _sorted([before, before, ("k", 1, 3, "2", "", None), ("idle", None, None, None, "", "z")])
+
+
+def test_versions_are_not_sorted_again_to_find_their_ends(spark, scratch):
+    rows = spark.createDataFrame([("k", "1", "", None)], SCHEMA)
+    got = table_history(rows, spark.createDataFrame(_log(5), CHANGES), f"{scratch}/turns")
+    # The values of the columns (v0 is A) pass through no window, so a join by size alone decides if they are shuffled.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert len(windows) == 1 and "lead(" not in plan
+
+
 def test_history_without_changes_is_the_table(spark, scratch):
     rows = spark.createDataFrame([("a", "1", None, "")], SCHEMA)
     none = spark.createDataFrame([], CHANGES)
